@@ -1,0 +1,64 @@
+"""Preparation recipes that feed selectors and classifiers.
+
+``plain``        label index + packed features (pca, lr, rf, tree, mlp)
+``standardized`` plain + z-scores fitted on train (chisq and relieff write these)
+``scaled``       plain + min-max to [0, 25] fitted on each split separately (nb, svm)
+``discretized``  label index + up to B equal-frequency bins fitted on train (info-theoretic selectors)
+
+A recipe returns the prepared working table ``(split, <id>, label, label_index, features[, bins])``
+and the fitted state.  Nothing is materialized here; callers persist what they reuse.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass, field
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from featsieve.operators import prepare
+from featsieve.operators.prepare import LabelIndex
+from featsieve.sources.feature_tables import FeatureTables
+
+
+@dataclass
+class Prepared:
+    table: DataFrame
+    index: LabelIndex
+    width: int
+    params: dict = field(default_factory=dict)
+
+    def split(self, name: str) -> DataFrame:
+        return self.table.where(F.col("split") == name)
+
+
+def plain(tables: FeatureTables) -> Prepared:
+    train = tables.split("train")
+    index = LabelIndex.fit(train)
+    table = index.apply(tables.valid)
+    return Prepared(table=table, index=index, width=tables.layout.num_features)
+
+
+def standardized(tables: FeatureTables) -> Prepared:
+    base = plain(tables)
+    means, stds = prepare.feature_moments(base.split("train"))
+    table = prepare.standardize(base.table, means, stds)
+    return Prepared(table, base.index, base.width, {"means": means, "stds": stds})
+
+
+def scaled(tables: FeatureTables, lo: float = 0.0, hi: float = 25.0) -> Prepared:
+    base = plain(tables)
+    table = prepare.minmax_per_split(base.table, lo=lo, hi=hi)
+    return Prepared(table, base.index, base.width, {"lo": lo, "hi": hi})
+
+
+def discretized(tables: FeatureTables, num_bins: int = 10, exact: bool = True,
+                relative_error: float = 0.001) -> Prepared:
+    base = plain(tables)
+    train = tables.split("train").select("features")
+    if exact:
+        cuts = prepare.exact_cuts(train, num_bins, width=base.width)
+    else:
+        cuts = prepare.approx_cuts(train, num_bins, relative_error, width=base.width)
+    table = prepare.discretize(base.table, cuts)
+    return Prepared(table, base.index, base.width, {"cuts": cuts, "num_bins": num_bins})
