@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import time
 
 from pyspark import StorageLevel
@@ -29,6 +30,11 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     root = spark.conf.get(WORK_DIR_CONF, None)
     if not root:
         base = checkpoint_dir(spark)
+        if not base and spark.sparkContext.master.startswith("local"):
+            # single-machine session without a configured folder: a private scratch folder
+            base = tempfile.mkdtemp(prefix="featsieve-")
+            spark.sparkContext.setCheckpointDir(base)
+            base = spark.sparkContext.getCheckpointDir() or base
         if not base:
             raise RuntimeError(
                 "no shared folder configured: set spark.checkpoint.dir (or spark.featsieve.workDir)"
