@@ -47,12 +47,28 @@ def lit_ints(values: Sequence[int]) -> Column:
     return F.expr("array(" + ", ".join(str(int(v)) for v in values) + ")")
 
 
-def pick(col: Column | str, indices: Sequence[int]) -> Column:
-    """Elements ``indices`` (0-based) of an array column, in the given order."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.array(*[c.getItem(int(i)) for i in indices])
+def pick(col: str, indices: Sequence[int], cast: str | None = None) -> Column:
+    """Elements ``indices`` (0-based) of array column ``col``, in the given order, as one array."""
+    if not len(indices):
+        return F.expr("CAST(array() AS ARRAY<DOUBLE>)")
+    items = [f"`{col}`[{int(i)}]" for i in indices]
+    if cast:
+        items = [f"CAST({x} AS {cast})" for x in items]
+    return F.expr("array(" + ", ".join(items) + ")")
 
 
-def flatten_to_columns(col: str, width: int, prefix: str = "f") -> list[Column]:
-    """``f0 .. f{width-1}`` double columns from an array column (one projection, no loop of withColumn)."""
-    return [F.col(col).getItem(i).cast("double").alias(f"{prefix}{i}") for i in range(width)]
+def columns_array(cols: Sequence[str], cast: str | None = "DOUBLE") -> Column:
+    """Named columns packed into one array (one parsed expression, not one call per column)."""
+    items = [f"CAST(`{c}` AS {cast})" if cast else f"`{c}`" for c in cols]
+    return F.expr("array(" + ", ".join(items) + ")")
+
+
+def names_array(names: Sequence[str]) -> Column:
+    """A literal ``array<string>``."""
+    quoted = ["'" + n.replace("\\", "\\\\").replace("'", "\\'") + "'" for n in names]
+    return F.expr("array(" + ", ".join(quoted) + ")")
+
+
+def flatten_exprs(col: str, width: int, prefix: str = "f") -> list[str]:
+    """SQL for ``f0 .. f{width-1}`` double columns from an array column, for one ``selectExpr``."""
+    return [f"CAST(`{col}`[{i}] AS DOUBLE) AS `{prefix}{i}`" for i in range(width)]

@@ -15,6 +15,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from featsieve.functions.arrays import pick
 from featsieve.operators import information, prepare
 from featsieve.operators.prepare import LabelIndex
 from featsieve.operators.relieff import relieff_ranking, relieff_weights
@@ -170,7 +171,7 @@ class SelectionInputs:
         ranking = self.rank(method, k)
         keep = sorted(j for _, j, _ in ranking)
         vals = self.values_for(method)
-        sel = F.array(*[F.col("values").getItem(j) for j in keep]) if keep else F.array().cast("array<double>")
+        sel = pick("values", keep)
         return vals.select("split", self.id_col, "label_index", sel.alias("selected")), ranking
 
     def release(self) -> None:

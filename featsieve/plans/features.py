@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from featsieve.functions.arrays import columns_array, names_array
 from featsieve.operators import information, prepare
 from featsieve.operators.selection import SelectionInputs
 from featsieve.plans.selection import feature_name, inputs_for
@@ -101,7 +102,7 @@ def chisq_bow_scores(spark: SparkSession, data_dir: str) -> DataFrame:
             .unionByName(ft.read_table(spark, f"{data_dir}/bow_val.parquet", layout))
             .where(F.col("label").isNotNull()))
     table = both.select(F.col("label").cast("double").alias("label_index"),
-                        F.array(*[F.col(c) for c in layout.feature_cols]).alias("bins"))
+                        columns_array(layout.feature_cols, cast="INT").alias("bins"))
     return _chisq_frame(spark, layout, information.chi_square(table, width=layout.num_features))
 
 
@@ -109,7 +110,7 @@ def pairwise_redundancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mutual information and class-conditional mutual information of every feature pair."""
     inputs = inputs_for(spark, data_dir)
     pairs = information.pairwise_redundancy(inputs.binned, inputs.relevance)
-    names = F.array(*[F.lit(feature_name(inputs.layout, j)) for j in range(inputs.width)])
+    names = names_array([feature_name(inputs.layout, j) for j in range(inputs.width)])
     return pairs.select(F.element_at(names, F.col("a") + 1).alias("feature_a"),
                         F.element_at(names, F.col("b") + 1).alias("feature_b"),
                         "mi_bits", "cond_mi_bits")
@@ -140,7 +141,7 @@ def feature_count(spark: SparkSession, data_dir: str) -> DataFrame:
     for name in ("feature_train", "feature_test", "bow_train", "bow_val"):
         df = spark.read.parquet(f"{data_dir}/{name}.parquet")
         cols = ft.feature_columns(df)
-        arr = F.array(*[F.col(c).cast("double") for c in cols])
+        arr = columns_array(cols)
         present = F.size(F.filter(arr, lambda x: x.isNotNull()))
         nonzero = F.size(F.filter(arr, lambda x: x.isNotNull() & (x != 0)))
         one = (df.select(present.alias("p"), nonzero.alias("nz"))

@@ -11,6 +11,7 @@ from pyspark.ml.feature import IndexToString
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from featsieve.functions.arrays import pick
 from featsieve.functions.class_tokens import class_id
 from featsieve.operators import information, models, prepare
 from featsieve.operators.featurize import Network, featurize
@@ -130,7 +131,7 @@ def _image_study(spark: SparkSession, data_dir: str, network: Network, classifie
     binned = prepare.discretize(table, cuts)
     ranked = information.chi_square_ranking(information.chi_square(binned, width=network.output_dim))
     keep = sorted(j for (j, _s, _d, _p, r) in ranked if r <= num_features)
-    selected = table.withColumn("features", F.array(*[F.col("features").getItem(j) for j in keep]))
+    selected = table.withColumn("features", pick("features", keep))
     vec = persist(models.ArrayToVector().transform(selected))
     tr = vec.where(F.col("split") == "train")
     if classifier == "logistic":

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from featsieve.functions.arrays import flatten_to_columns
+from featsieve.functions.arrays import flatten_exprs
 from featsieve.operators.selection import SelectionInputs, check_method
 from featsieve.session import new_run_id
 from featsieve.sources import feature_tables as ft
@@ -58,9 +58,9 @@ class SelectionOutput:
 
 def write_reduced(reduced: DataFrame, width: int, folder: str) -> None:
     """One CSV folder per split: ``f0..f{width-1}`` values and ``f{width}`` label index."""
-    cols = flatten_to_columns("selected", width) + [F.col("label_index").cast("double").alias(f"f{width}")]
+    cols = flatten_exprs("selected", width) + [f"CAST(label_index AS DOUBLE) AS `f{width}`"]
     for split in ("train", "test"):
-        store.write_csv(reduced.where(F.col("split") == split).select(*cols), f"{folder}/{split}")
+        store.write_csv(reduced.where(F.col("split") == split).selectExpr(*cols), f"{folder}/{split}")
 
 
 def selection_job(spark: SparkSession, inputs: SelectionInputs, method: str, k: int = 20,

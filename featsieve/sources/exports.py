@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from featsieve.functions.arrays import columns_array
 from featsieve.sources import store
 from featsieve.sources.feature_tables import IMAGE_FEATURES, TableLayout
 
@@ -46,9 +47,9 @@ def append_rows(spark: SparkSession, rows: DataFrame, target: str, run_id: str,
         if written:
             prior = spark.read.parquet(*[f"{ledger}/{n}" for n in written]).select(id_col)
             fresh = fresh.join(prior, id_col, "left_anti")
-        cols = [id_col, *[F.col(c).cast("double").alias(c) for c in layout.feature_cols],
-                F.col(layout.label_col).cast("int").alias("label")]
-        store.write_parquet(fresh.select(*cols), f"{staging}/rows")
+        cols = [f"`{id_col}`", *[f"CAST(`{c}` AS DOUBLE) AS `{c}`" for c in layout.feature_cols],
+                f"CAST(`{layout.label_col}` AS INT) AS label"]
+        store.write_parquet(fresh.selectExpr(*cols), f"{staging}/rows")
         store.mark_complete(spark, f"{staging}/rows")
     staged = spark.read.parquet(f"{staging}/rows")
     if not store.is_complete(spark, f"{ledger}/run_id={run_id}"):
@@ -69,4 +70,4 @@ def append_rows(spark: SparkSession, rows: DataFrame, target: str, run_id: str,
 def read_rows(spark: SparkSession, target: str, layout: TableLayout = IMAGE_FEATURES) -> DataFrame:
     """The folder read back: ``features array<double>`` (nulls where empty) and ``label``."""
     df = spark.read.schema(_schema(layout)).option("header", False).csv(target)
-    return df.select(F.array(*[F.col(c) for c in layout.feature_cols]).alias("features"), "label")
+    return df.select(columns_array(layout.feature_cols, cast=None).alias("features"), "label")

@@ -64,8 +64,8 @@ def read_table(spark: SparkSession, path: str, layout: TableLayout = IMAGE_FEATU
 
 
 def pack_features(layout: TableLayout) -> Column:
-    """The feature columns as one ``array<double>`` in index order."""
-    return F.array(*[F.col(c).cast("double") for c in layout.feature_cols])
+    """The feature columns as one ``array<double>`` in index order (one parsed expression)."""
+    return F.expr("array(" + ", ".join(f"CAST(`{c}` AS DOUBLE)" for c in layout.feature_cols) + ")")
 
 
 def _any_null(col: Column) -> Column:
@@ -76,11 +76,12 @@ def packed(df: DataFrame, layout: TableLayout = IMAGE_FEATURES) -> DataFrame:
     """Raw table to ``(id, label, features)``, one row per distinct id.
 
     Rows repeated with the same id are identical copies (an export block appended twice),
-    so one hash shuffle on the id removes them.
+    so one hash shuffle on the id removes them.  The columns are packed into the array
+    first, so the dedupe aggregates two values per row instead of one per feature.
     """
-    return (df.dropDuplicates([layout.id_col])
-              .select(F.col(layout.id_col), F.col(layout.label_col).alias("label"),
-                      pack_features(layout).alias("features")))
+    return (df.select(F.col(layout.id_col), F.col(layout.label_col).alias("label"),
+                      pack_features(layout).alias("features"))
+              .dropDuplicates([layout.id_col]))
 
 
 @dataclass
@@ -163,4 +164,4 @@ def from_selected(df: DataFrame, split: str) -> DataFrame:
     cols = sorted(cols, key=lambda c: int(c[1:]))
     *feats, label = cols
     return df.select(F.lit(split).alias("split"), F.col(label).cast("double").alias("label_index"),
-                     F.array(*[F.col(c).cast("double") for c in feats]).alias("features"))
+                     F.expr("array(" + ", ".join(f"CAST(`{c}` AS DOUBLE)" for c in feats) + ")").alias("features"))

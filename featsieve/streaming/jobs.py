@@ -80,8 +80,9 @@ def ingest_feature_rows(spark: SparkSession, data_dir: str, run_id: str | None =
     """
     layout = ft.IMAGE_FEATURES
     root = work_dir(spark, "streams", "feature_rows", run_id or new_run_id())
-    rows = (table_stream(spark, data_dir, table, layout.schema()).dropDuplicates([layout.id_col])
-            .select(layout.id_col, "label", ft.pack_features(layout).alias("features")))
+    rows = (table_stream(spark, data_dir, table, layout.schema())
+            .select(layout.id_col, "label", ft.pack_features(layout).alias("features"))
+            .dropDuplicates([layout.id_col]))
     reason = (F.when(F.col("label").isNull(), F.lit("null_label"))
                .when(F.exists("features", lambda x: x.isNull()), F.lit("null_feature")))
     tagged = rows.withColumn("reason", reason)
@@ -109,8 +110,9 @@ def score_stream(spark: SparkSession, data_dir: str, model_path: str, run_id: st
     layout = ft.IMAGE_FEATURES
     root = work_dir(spark, "streams", "nb_scores", run_id or new_run_id())
     model = PipelineModel.load(model_path)
-    rows = (table_stream(spark, data_dir, table, layout.schema()).dropDuplicates([layout.id_col])
+    rows = (table_stream(spark, data_dir, table, layout.schema())
             .select(layout.id_col, "label", ft.pack_features(layout).alias("features"))
+            .dropDuplicates([layout.id_col])
             .where(~F.exists("features", lambda x: x.isNull())))
     scored = modeling.apply_saved(model, rows)
     writer = scored.writeStream.format("parquet").option("path", f"{root}/scores").outputMode("append")
