@@ -79,16 +79,14 @@ def cell_counts(binned: DataFrame, bins_col: str = "bins", y_col: str = "label_i
 
 def relevance(binned: DataFrame, bins_col: str = "bins", y_col: str = "label_index",
               width: int | None = None) -> Relevance:
-    counts = cell_counts(binned, bins_col, y_col).persist()
-    try:
-        classes = {r["y"]: r["c"] for r in counts.where(F.col("j") == 0)
-                   .groupBy("y").agg(F.sum("c").alias("c")).collect()}
-        n = int(sum(classes.values()))
-        joint = {r["j"]: r["s"] for r in counts.groupBy("j").agg(F.sum(_xlogx(F.col("c"))).alias("s")).collect()}
-        single = {r["j"]: (r["s"], r["k"]) for r in counts.groupBy("j", "b").agg(F.sum("c").alias("c"))
-                  .groupBy("j").agg(F.sum(_xlogx(F.col("c"))).alias("s"), F.count("*").alias("k")).collect()}
-    finally:
-        counts.unpersist()
+    counts = cell_counts(binned, bins_col, y_col)
+    per_bin = counts.groupBy("j", "b").agg(F.sum(_xlogx(F.col("c"))).alias("xy"), F.sum("c").alias("c"))
+    rows = (per_bin.groupBy("j").agg(F.sum("xy").alias("xy"), F.sum(_xlogx(F.col("c"))).alias("x"),
+                                     F.count("*").alias("k")).collect())
+    joint = {r["j"]: r["xy"] for r in rows}
+    single = {r["j"]: (r["x"], r["k"]) for r in rows}
+    classes = {r[y_col]: r["count"] for r in binned.groupBy(y_col).count().collect()}
+    n = int(sum(classes.values()))
     width = width if width is not None else (max(single) + 1 if single else 0)
     s_xy = np.array([joint.get(j, 0.0) for j in range(width)], dtype=float)
     s_x = np.array([single.get(j, (0.0, 0))[0] for j in range(width)], dtype=float)
@@ -168,19 +166,18 @@ class PairCache:
                         F.explode(F.array(*[F.lit(int(s)) for s in todo])).alias("s"))
                 .select("y", "s", F.element_at("bins", F.col("s") + 1).alias("bs"),
                         F.posexplode("bins").alias("j", "bj")))
-        counts = base.groupBy("s", "j", "bj", "bs", "y").count().withColumnRenamed("count", "c").persist()
-        try:
-            s_jsy = counts.groupBy("s", "j").agg(F.sum(_xlogx(F.col("c"))).alias("v")).collect()
-            s_js = (counts.groupBy("s", "j", "bj", "bs").agg(F.sum("c").alias("c"))
-                          .groupBy("s", "j").agg(F.sum(_xlogx(F.col("c"))).alias("v")).collect())
-        finally:
-            counts.unpersist()
+        # one job: cell counts, then per (s, j, bj, bs) both the class-joint sum and the
+        # pair count, then per (s, j) the two entropy sums
+        cells = base.groupBy("s", "j", "bj", "bs", "y").count().withColumnRenamed("count", "c")
+        pairs = cells.groupBy("s", "j", "bj", "bs").agg(F.sum(_xlogx(F.col("c"))).alias("jsy"),
+                                                      F.sum("c").alias("c"))
+        sums = (pairs.groupBy("s", "j").agg(F.sum("jsy").alias("jsy"), F.sum(_xlogx(F.col("c"))).alias("js"))
+                     .collect())
         for s in todo:
             self.store[s] = (np.zeros(self.width), np.zeros(self.width))
-        for r in s_js:
-            self.store[r["s"]][0][r["j"]] = r["v"]
-        for r in s_jsy:
-            self.store[r["s"]][1][r["j"]] = r["v"]
+        for r in sums:
+            self.store[r["s"]][0][r["j"]] = r["js"]
+            self.store[r["s"]][1][r["j"]] = r["jsy"]
         for s in todo:
             a, b = self.store[s]
             self.store[s] = (_entropy(self.n, a), _entropy(self.n, b))
