@@ -40,6 +40,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featsieve.functions.stats import chi2_sf
+from featsieve.session import max_broadcast_rows
 
 GREEDY_METHODS = ("mim", "mifs", "mrmr", "jmi", "icap", "cmim", "if")
 
@@ -103,23 +104,19 @@ def chi_square(binned: DataFrame, bins_col: str = "bins", y_col: str = "label_in
     Returns ``(j, statistic, dof, p_value)`` with
     ``statistic = n * (sum over observed cells of o*o / (row_total * col_total) - 1)``.
     """
-    counts = cell_counts(binned, bins_col, y_col).persist()
-    try:
-        row_tot = counts.groupBy("j", "b").agg(F.sum("c").alias("rt"))
-        col_tot = counts.where(F.col("j") == F.lit(0)).groupBy("y").agg(F.sum("c").alias("ct"))
-        classes = {r["y"]: r["ct"] for r in col_tot.collect()}
-        n = int(sum(classes.values()))
-        num_classes = len(classes)
-        ct = counts.sparkSession.createDataFrame([(float(k), int(v)) for k, v in classes.items()],
-                                                 "y double, ct long")
-        stats = (counts.join(row_tot, ["j", "b"])
-                       .join(F.broadcast(ct), counts["y"] == ct["y"]).drop(ct["y"])
-                       .groupBy("j")
-                       .agg(F.sum(F.col("c").cast("double") * F.col("c") / (F.col("rt") * F.col("ct"))).alias("q"),
-                            F.countDistinct("b").alias("k"))
-                       .collect())
-    finally:
-        counts.unpersist()
+    spark = binned.sparkSession
+    classes = {r[y_col]: r["count"] for r in binned.groupBy(y_col).count().collect()}
+    n = int(sum(classes.values()))
+    num_classes = len(classes)
+    col_tot = spark.createDataFrame([(float(k), int(v)) for k, v in classes.items()], "y double, ct long")
+    if num_classes <= max_broadcast_rows(spark):
+        col_tot = F.broadcast(col_tot)
+    # sum over cells of o^2 / (R * C) = sum over (j, b) of (1 / R) * sum over y of o^2 / C
+    per_bin = (cell_counts(binned, bins_col, y_col).join(col_tot, "y")
+               .groupBy("j", "b").agg(F.sum(F.col("c").cast("double") * F.col("c") / F.col("ct")).alias("q"),
+                                      F.sum("c").alias("rt")))
+    stats = (per_bin.groupBy("j").agg(F.sum(F.col("q") / F.col("rt")).alias("q"), F.count("*").alias("k"))
+                    .collect())
     by_j = {r["j"]: r for r in stats}
     width = width if width is not None else (max(by_j) + 1 if by_j else 0)
     out = []

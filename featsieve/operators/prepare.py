@@ -11,7 +11,6 @@ import math
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -72,16 +71,40 @@ class LabelIndex:
 # --------------------------------------------------------------------------- scaling
 
 
-def _vec(col: str) -> Column:
-    return array_to_vector(F.col(col))
+def _per_feature(df: DataFrame, col: str, aggs: list[Column], by: str | None = None) -> dict:
+    """``{group: {j: row}}`` of per-feature aggregates over the array elements.
 
+    Elements are exploded to ``(j, x)`` and aggregated per feature (and group); partial
+    aggregates combine map-side, so at most ``d`` rows per group and partition are shuffled.
+    An empty table simply yields no groups.
+    """
+    keys = [by] if by else []
+    cells = df.select(*keys, F.posexplode(col).alias("j", "x"))
+    out: dict = {}
+    for r in cells.groupBy(*keys, "j").agg(*aggs).collect():
+        out.setdefault(r[by] if by else None, {})[r["j"]] = r
+    return out
+
+
+def _dense(values: dict, width: int, name: str, default: float = 0.0) -> list[float]:
+    res = []
+    for j in range(width):
+        v = values[j][name] if j in values else None
+        res.append(default if v is None or (isinstance(v, float) and math.isnan(v)) else float(v))
+    return res
 
-def feature_moments(df: DataFrame, col: str = "features") -> tuple[list[float], list[float]]:
-    """Per-feature mean and sample standard deviation (divisor n-1), one Summarizer pass."""
-    row = df.select(Summarizer.metrics("mean", "variance").summary(_vec(col)).alias("s")).first()
-    means = [float(v) for v in row["s"]["mean"].toArray()]
-    stds = [math.sqrt(max(float(v), 0.0)) for v in row["s"]["variance"].toArray()]
-    return means, stds
+
+def _width_of(groups: dict) -> int:
+    return max((max(g) + 1 for g in groups.values() if g), default=0)
+
+
+def feature_moments(df: DataFrame, col: str = "features", width: int | None = None
+                    ) -> tuple[list[float], list[float]]:
+    """Per-feature mean and sample standard deviation (divisor n-1; 0 when undefined)."""
+    groups = _per_feature(df, col, [F.avg("x").alias("mean"), F.stddev_samp("x").alias("std")])
+    width = width if width is not None else _width_of(groups)
+    g = groups.get(None, {})
+    return _dense(g, width, "mean"), _dense(g, width, "std")
 
 
 def standardize(df: DataFrame, means: list[float], stds: list[float],
@@ -93,19 +116,14 @@ def standardize(df: DataFrame, means: list[float], stds: list[float],
     return df.withColumn(out_col, expr)
 
 
-def feature_ranges(df: DataFrame, col: str = "features",
-                   by: str | None = None) -> dict[object, tuple[list[float], list[float]]]:
+def feature_ranges(df: DataFrame, col: str = "features", by: str | None = None,
+                   width: int | None = None) -> dict[object, tuple[list[float], list[float]]]:
     """Per-feature min and max, overall (key ``None``) or per value of ``by``."""
-    agg = Summarizer.metrics("min", "max").summary(_vec(col)).alias("s")
-    if by is None:
-        row = df.select(agg).first()
-        return {None: ([float(v) for v in row["s"]["min"].toArray()],
-                       [float(v) for v in row["s"]["max"].toArray()])}
-    out = {}
-    for row in df.groupBy(by).agg(agg).collect():
-        out[row[by]] = ([float(v) for v in row["s"]["min"].toArray()],
-                        [float(v) for v in row["s"]["max"].toArray()])
-    return out
+    groups = _per_feature(df, col, [F.min("x").alias("lo"), F.max("x").alias("hi")], by)
+    width = width if width is not None else _width_of(groups)
+    if by is None and not groups:
+        return {None: ([0.0] * width, [0.0] * width)}
+    return {k: (_dense(g, width, "lo"), _dense(g, width, "hi")) for k, g in groups.items()}
 
 
 def minmax_expr(col: Column, mins: list[float], maxs: list[float], lo: float = 0.0,
@@ -128,7 +146,7 @@ def minmax_per_split(df: DataFrame, col: str = "features", out_col: str = "featu
                      lo: float = 0.0, hi: float = 25.0) -> DataFrame:
     """Min-max scale each split by its own range (the reference recipe for nb and svm).
 
-    One grouped Summarizer pass fits every split; the per-split expressions are chained
+    One grouped aggregate fits every split; the per-split expressions are chained
     with ``when`` so the table is read once.
     """
     ranges = feature_ranges(df, col, by="split")

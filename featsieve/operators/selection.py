@@ -164,6 +164,9 @@ class SelectionInputs:
     def reduced(self, method: str, k: int) -> tuple[DataFrame, list[tuple[int, int, float]]]:
         """``split, id, label_index, selected`` (kept features in ascending index order) and the ranking."""
         if method == "pca":
+            if self.base.isEmpty():
+                return self.base.select("split", self.id_col, "label_index",
+                                        F.expr("CAST(array() AS ARRAY<DOUBLE>)").alias("selected")), []
             model = self.pca(k)
             out = (model.transform(self.base.withColumn("vec", array_to_vector("features")))
                         .select("split", self.id_col, "label_index", vector_to_array("pcs").alias("selected")))
