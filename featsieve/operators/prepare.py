@@ -144,7 +144,7 @@ def minmax_expr(col: Column, mins: list[float], maxs: list[float], lo: float = 0
 
 def minmax_per_split(df: DataFrame, col: str = "features", out_col: str = "features",
                      lo: float = 0.0, hi: float = 25.0) -> DataFrame:
-    """Min-max scale each split by its own range (the reference recipe for nb and svm).
+    """Min-max scale each split by its own range (the study's recipe for nb and svm).
 
     One grouped aggregate fits every split; the per-split expressions are chained
     with ``when`` so the table is read once.

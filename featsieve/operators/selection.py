@@ -5,7 +5,8 @@ features) and derives, on demand and persisted, the binned and standardized tabl
 methods need.  ``rank(method, k)`` returns ``[(rank, feature index, score)]``; ``values_for``
 gives the prepared values a method writes (bin ids, z-scores or raw values).
 
-Like the reference study, selectors are fitted on the union of train and test rows.
+Selectors are fitted on the union of train and test rows, as the study protocol prescribes;
+the test rows (and, except for PCA, their labels) therefore inform the choice.
 """
 
 from __future__ import annotations
@@ -165,8 +166,9 @@ class SelectionInputs:
         """``split, id, label_index, selected`` (kept features in ascending index order) and the ranking."""
         if method == "pca":
             if self.base.isEmpty():
+                width = min(k, self.width)
                 return self.base.select("split", self.id_col, "label_index",
-                                        F.expr("CAST(array() AS ARRAY<DOUBLE>)").alias("selected")), []
+                                        F.expr(f"array_repeat(CAST(NULL AS DOUBLE), {width})").alias("selected")), []
             model = self.pca(k)
             out = (model.transform(self.base.withColumn("vec", array_to_vector("features")))
                         .select("split", self.id_col, "label_index", vector_to_array("pcs").alias("selected")))

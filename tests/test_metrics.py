@@ -37,7 +37,7 @@ def _duck(folder: str):
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, data_root, folder, query, sql):
+def test_matches_sql(spark, data_root, folder, query, sql):
     path = os.path.join(data_root, folder)
     got = _rows(tuple(r) for r in query(spark, path).collect())
     want = _rows(_duck(path).execute(sql).fetchall())
