@@ -53,35 +53,58 @@ def _distances(z: np.ndarray, a: np.ndarray, discrete: bool, block: int = 128) -
     return np.round(out, 9)
 
 
+def _merge_best(best: tuple[np.ndarray, np.ndarray] | None, d: np.ndarray, ids: np.ndarray,
+                k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keep, per anchor column, the k smallest (distance, id) among the running best and a chunk."""
+    chunk_i = np.broadcast_to(ids[:, None], d.shape)
+    if best is not None:
+        d = np.vstack([best[0], d])
+        chunk_i = np.vstack([best[1], chunk_i])
+    rows, cols = d.shape
+    col = np.broadcast_to(np.arange(cols)[None, :], d.shape).ravel()
+    order = np.lexsort((chunk_i.ravel(), d.ravel(), col))  # by column, then distance, then id
+    rank = np.empty(len(order), dtype=np.int64)
+    counts = np.bincount(col, minlength=cols)
+    starts = np.concatenate([[0], np.cumsum(counts)[:-1]])
+    rank[order] = np.arange(len(order)) - np.repeat(starts, counts)
+    keep = min(k, rows)
+    out_d = np.full((keep, cols), np.inf)
+    out_i = np.zeros((keep, cols), dtype=np.int64)
+    sel = rank.reshape(rows, cols) < keep
+    r_idx = rank.reshape(rows, cols)[sel]
+    c_idx = np.broadcast_to(np.arange(cols)[None, :], (rows, cols))[sel]
+    out_d[r_idx, c_idx] = d[sel]
+    out_i[r_idx, c_idx] = chunk_i[sel]
+    return out_d, out_i
+
+
 def _nearest_fn(anchor_b, k: int, width: int, discrete: bool, rows_per_chunk: int = 256):
+    """Per partition: best k candidates per (anchor, class), streaming over Arrow batches.
+
+    Memory holds one batch plus ``classes x k x anchors`` running bests, never the partition.
+    """
     def run(batches):
         anchors = anchor_b.value
         a_ids, a_z = anchors["ids"], anchors["z"]
-        frames = [b for b in batches if len(b)]
-        if not frames or len(a_ids) == 0:
+        if len(a_ids) == 0:
             return
-        part = pd.concat(frames, ignore_index=True).sort_values("sample_id", kind="stable")
-        for cls, grp in part.groupby("label_index", sort=True):
-            ids = grp["sample_id"].to_numpy(np.int64)
-            z = _matrix(grp["z"], width)
-            best_d = np.full((0, len(a_ids)), np.inf)
-            best_i = np.zeros((0, len(a_ids)), dtype=np.int64)
-            for s in range(0, len(ids), rows_per_chunk):
-                cid = ids[s:s + rows_per_chunk]
-                d = _distances(z[s:s + rows_per_chunk], a_z, discrete)
-                d[cid[:, None] == a_ids[None, :]] = np.inf  # an anchor is not its own neighbour
-                cand_d = np.vstack([best_d, d])
-                cand_i = np.vstack([best_i, np.broadcast_to(cid[:, None], d.shape)])
-                # rows of this chunk come in id order after earlier bests with lower ids,
-                # so a stable sort on distance breaks ties by the lower id
-                order = np.argsort(cand_d, axis=0, kind="stable")[:k]
-                best_d = np.take_along_axis(cand_d, order, axis=0)
-                best_i = np.take_along_axis(cand_i, order, axis=0)
-            ok = np.isfinite(best_d)
-            rr, cc = np.nonzero(ok)
+        best: dict[float, tuple[np.ndarray, np.ndarray]] = {}
+        for batch in batches:
+            if not len(batch):
+                continue
+            for cls, grp in batch.groupby("label_index", sort=False):
+                ids = grp["sample_id"].to_numpy(np.int64)
+                z = _matrix(grp["z"], width)
+                for s in range(0, len(ids), rows_per_chunk):
+                    cid = ids[s:s + rows_per_chunk]
+                    d = _distances(z[s:s + rows_per_chunk], a_z, discrete)
+                    d[cid[:, None] == a_ids[None, :]] = np.inf  # an anchor is not its own neighbour
+                    best[cls] = _merge_best(best.get(cls), d, cid, k)
+        for cls, (bd, bi) in best.items():
+            rr, cc = np.nonzero(np.isfinite(bd))
             if len(rr):
-                yield pd.DataFrame({"anchor_id": a_ids[cc], "cand_id": best_i[rr, cc],
-                                    "cand_class": float(cls), "dist": best_d[rr, cc]})
+                yield pd.DataFrame({"anchor_id": a_ids[cc], "cand_id": bi[rr, cc],
+                                    "cand_class": float(cls), "dist": bd[rr, cc]})
     return run
 
 

@@ -246,3 +246,16 @@ def test_approximate_bins_stay_within_one_bin(inputs):
     exact = {r["sample_id"]: r["bins"] for r in inputs.binned.collect()}
     for r in approx.binned.collect():
         assert max(abs(a - b) for a, b in zip(r["bins"], exact[r["sample_id"]])) <= 1
+
+
+def test_neighbour_merge_across_chunks_breaks_ties_by_id():
+    from featsieve.operators.relieff import _merge_best
+    rng = np.random.RandomState(5)
+    d = rng.randint(0, 4, size=(40, 6)).astype(float)  # many equal distances
+    ids = rng.permutation(1000)[:40].astype(np.int64)  # chunks arrive in no id order
+    best = None
+    for s in range(0, 40, 7):
+        best = _merge_best(best, d[s:s + 7], ids[s:s + 7], 3)
+    for c in range(6):
+        want = sorted(zip(d[:, c], ids))[:3]
+        assert list(zip(best[0][:, c], best[1][:, c])) == want
