@@ -17,6 +17,27 @@ from featsieve.plans.selection import feature_name, inputs_for
 from featsieve.sources import feature_tables as ft
 
 
+_ALL_FEATURES_PRESENT = " AND ".join(f"{c} IS NOT NULL" for c in ft.IMAGE_FEATURES.feature_cols)
+
+# class index of every valid train label: falling count, ties by the label's text
+INDEX_LABELS_SQL = f"""
+WITH t AS (SELECT DISTINCT ON (sample_id) * FROM feature_train),
+v AS (SELECT label FROM t WHERE label IS NOT NULL AND {_ALL_FEATURES_PRESENT})
+SELECT label,
+       CAST(row_number() OVER (ORDER BY count(*) DESC, CAST(label AS VARCHAR)) - 1 AS DOUBLE) AS label_index,
+       count(*) AS train_rows
+FROM v GROUP BY label
+"""
+
+UNSEEN_TEST_LABELS_SQL = """
+WITH tr AS (SELECT DISTINCT label FROM feature_train WHERE label IS NOT NULL),
+te AS (SELECT DISTINCT ON (sample_id) sample_id, label FROM feature_test)
+SELECT label, count(*) AS test_rows FROM te
+WHERE label IS NOT NULL AND label NOT IN (SELECT label FROM tr)
+GROUP BY label
+"""
+
+
 def load_feature_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid rows of both splits: ``split, sample_id, label, features`` (invalid rows quarantined)."""
     return ft.load_dir(spark, data_dir).valid

@@ -9,7 +9,7 @@ import pytest
 
 from featsieve.operators import metrics as M
 from featsieve.plans import evaluation as E
-from featsieve.plans import images
+from featsieve.plans import features, images
 
 CASES = [
     (E.accuracy, E.ACCURACY_SQL),
@@ -18,6 +18,8 @@ CASES = [
     (E.confusion_matrix, E.CONFUSION_SQL),
     (E.class_count, E.CLASS_COUNT_SQL),
     (images.parse_class_id, images.CLASS_ID_SQL),
+    (features.index_labels, features.INDEX_LABELS_SQL),
+    (features.unseen_test_labels, features.UNSEEN_TEST_LABELS_SQL),
 ]
 
 

@@ -259,3 +259,11 @@ def test_neighbour_merge_across_chunks_breaks_ties_by_id():
     for c in range(6):
         want = sorted(zip(d[:, c], ids))[:3]
         assert list(zip(best[0][:, c], best[1][:, c])) == want
+
+
+def test_chi_square_tail_known_values():
+    from featsieve.functions.stats import chi2_sf
+    assert chi2_sf(3.841458820694124, 1) == pytest.approx(0.05, rel=1e-9)
+    assert chi2_sf(10.0, 5) == pytest.approx(0.0752352461, rel=1e-8)
+    assert chi2_sf(0.5, 3) == pytest.approx(0.9188914117, rel=1e-8)
+    assert chi2_sf(5.0, 0) == 1.0
