@@ -17,7 +17,6 @@ resumes where it stopped and never publishes a sample twice.  Earlier content is
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from featsieve.functions.arrays import columns_array

@@ -164,3 +164,14 @@ def test_sample_rows_reproducible(spark, data_root):
     assert a == b and len(set(a)) == 20
     valid = ft.load_dir(spark, folder).split("train").where(F.col("sample_id").isin(a)).count()
     assert valid == 20
+
+
+def test_picture_stream_equals_batch_and_resumes(spark, data_root):
+    from featsieve.plans import images
+    folder = os.path.join(data_root, "sf0.001")
+    pixels, rejected = streams.ingest_pictures(spark, folder, run_id="p1")
+    want = sorted((r["path"], r["label"], len(r["pixels"])) for r in images.image_pixels(spark, folder).collect())
+    got = sorted((r["path"], r["label"], len(r["pixels"])) for r in pixels.collect())
+    assert got == want
+    again, _ = streams.ingest_pictures(spark, folder, run_id="p1")  # restart: no file decoded twice
+    assert again.count() == len(want)
