@@ -152,6 +152,35 @@ def relieff_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 TABLES = ("feature_train", "feature_test")
 
 
+def _profile_sql(table: str, cols: list[str]) -> str:
+    listed = ", ".join(cols)
+    return f"""
+SELECT '{table}' AS table_name, printf('f%03d', i - 1) AS feature, count(*) AS rows,
+       count(*) - count(v) AS nulls, count(DISTINCT v) AS distinct_values,
+       min(v) AS min_value, max(v) AS max_value, avg(v) AS mean_value
+FROM (SELECT generate_subscripts(l, 1) AS i, unnest(l) AS v FROM (SELECT [{listed}] AS l FROM {table}))
+GROUP BY i"""
+
+
+def _count_sql(table: str, cols: list[str]) -> str:
+    present = " + ".join(f"CAST({c} IS NOT NULL AS INTEGER)" for c in cols)
+    nonzero = " + ".join(f"CAST({c} IS NOT NULL AND {c} <> 0 AS INTEGER)" for c in cols)
+    return f"""
+SELECT '{table}' AS table_name, {len(cols)} AS num_features, CAST(min(p) AS INTEGER) AS min_present,
+       CAST(max(p) AS INTEGER) AS max_present, sum(nz) / sum(p) AS nonzero_share
+FROM (SELECT {present} AS p, {nonzero} AS nz FROM {table})"""
+
+
+# per-feature profile of the stored rows of both raw tables
+FEATURE_TABLE_PROFILE_SQL = " UNION ALL ".join(
+    _profile_sql(t, ft.IMAGE_FEATURES.feature_cols) for t in TABLES)
+
+# width and carried values of every labelled table
+FEATURE_COUNT_SQL = " UNION ALL ".join(
+    [_count_sql(t, ft.IMAGE_FEATURES.feature_cols) for t in TABLES]
+    + [_count_sql(t, ft.VISUAL_WORDS.feature_cols) for t in ("bow_train", "bow_val")])
+
+
 def _raw(spark: SparkSession, data_dir: str, name: str, layout: ft.TableLayout = ft.IMAGE_FEATURES) -> DataFrame:
     return ft.read_table(spark, f"{data_dir}/{name}.parquet", layout)
 

@@ -20,6 +20,8 @@ CASES = [
     (images.parse_class_id, images.CLASS_ID_SQL),
     (features.index_labels, features.INDEX_LABELS_SQL),
     (features.unseen_test_labels, features.UNSEEN_TEST_LABELS_SQL),
+    (features.feature_table_profile, features.FEATURE_TABLE_PROFILE_SQL),
+    (features.feature_count, features.FEATURE_COUNT_SQL),
 ]
 
 
