@@ -36,6 +36,25 @@ WHERE class_token <> ''
 """
 
 
+# annotation lines to one row per file name; files whose distinct lines disagree are dropped
+ANNOTATIONS_SQL = r"""
+WITH t AS (SELECT DISTINCT regexp_replace(line, '\s+$', '') AS line FROM val_annotation_lines),
+p AS (SELECT string_split(line, chr(9)) AS parts FROM t WHERE line <> ''),
+f AS (SELECT parts[1] AS file_name, parts[2] AS class_token, parts,
+             len(parts) >= 6 AND parts[3] <> '' AND parts[4] <> '' AND parts[5] <> '' AND parts[6] <> '' AS complete
+      FROM p WHERE len(parts) >= 2 AND parts[1] <> '' AND parts[2] <> ''),
+g AS (SELECT file_name FROM f GROUP BY file_name HAVING count(*) = 1)
+SELECT f.file_name, class_token,
+       CASE WHEN regexp_matches(substr(class_token, 2), '^[0-9]+$')
+            THEN TRY_CAST(substr(class_token, 2) AS INTEGER) END AS label,
+       CASE WHEN complete THEN TRY_CAST(parts[3] AS INTEGER) END AS x1,
+       CASE WHEN complete THEN TRY_CAST(parts[4] AS INTEGER) END AS y1,
+       CASE WHEN complete THEN TRY_CAST(parts[5] AS INTEGER) END AS x2,
+       CASE WHEN complete THEN TRY_CAST(parts[6] AS INTEGER) END AS y2
+FROM f JOIN g USING (file_name)
+"""
+
+
 def _store(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.read_store(spark, f"{data_dir}/image_files.parquet")
 

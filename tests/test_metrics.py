@@ -22,6 +22,7 @@ CASES = [
     (features.unseen_test_labels, features.UNSEEN_TEST_LABELS_SQL),
     (features.feature_table_profile, features.FEATURE_TABLE_PROFILE_SQL),
     (features.feature_count, features.FEATURE_COUNT_SQL),
+    (images.read_annotations, images.ANNOTATIONS_SQL),
 ]
 
 
