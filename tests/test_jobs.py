@@ -175,3 +175,16 @@ def test_picture_stream_equals_batch_and_resumes(spark, data_root):
     assert got == want
     again, _ = streams.ingest_pictures(spark, folder, run_id="p1")  # restart: no file decoded twice
     assert again.count() == len(want)
+
+
+def test_standardize_fitted_on_train(small_tables):
+    tables, _, _, _ = small_tables
+    rows = tables.valid.collect()
+    train = np.array([r["features"] for r in rows if r["split"] == "train"])
+    means, stds = prepare.feature_moments(tables.split("train"))
+    assert np.allclose(means, train.mean(axis=0)) and np.allclose(stds, train.std(axis=0, ddof=1))
+    out = {r["sample_id"]: r["features"] for r in prepare.standardize(tables.valid, means, stds).collect()}
+    for r in rows:
+        sd = train.std(axis=0, ddof=1)
+        want = np.where(sd > 0, (np.array(r["features"]) - train.mean(axis=0)) / np.where(sd > 0, sd, 1), 0.0)
+        assert np.allclose(out[r["sample_id"]], want)
