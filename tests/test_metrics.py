@@ -92,3 +92,14 @@ def test_report_has_top_n_only_for_probability_methods(spark, data_root):
     lr = [r for r in rep if r["run_id"].startswith("lr-")]
     assert lr and {r["metric"] for r in lr} == {"accuracy", "f1"}
     assert runs
+
+
+def test_top_n_labels_match_python_sort(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    got = {(r["run_id"], r["sample_id"]): r["top_labels"] for r in E.top_n_labels(spark, folder).collect()}
+    rows = E.scored(spark, folder).where("probability IS NOT NULL").collect()
+    assert len(got) == len(rows)
+    for r in rows:
+        p = r["probability"]
+        want = sorted(range(len(p)), key=lambda i: (-p[i], -i))[:5]
+        assert got[(r["run_id"], r["sample_id"])] == want
