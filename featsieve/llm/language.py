@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 import unicodedata
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
 
@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from featsieve.llm.rows import held_out, id_and_text, map_slices, read_table
+from featsieve.llm.rows import filter_texts, held_out, id_and_text, map_slices, read_table
 
 WORD = re.compile(r"[^\W\d_]+")
 #: Bounds of the training sample and of the model: documents and trigrams of each language.
@@ -32,6 +32,8 @@ WORD_LIMIT = 6.0
 #: A language uses a script if at least this share of its letters is in it.
 SCRIPT_SHARE = 0.01
 REMEMBERED_WORDS = 200_000
+#: Stands for the language of texts without letters.
+UNKNOWN = "und"
 
 
 def script_of(letter: str) -> str:
@@ -150,6 +152,27 @@ def best_path(scores: np.ndarray, penalty: float = SWITCH_PENALTY) -> np.ndarray
     return path
 
 
+def text_labeller(model: LanguageModel) -> Callable[[list[str]], list[tuple[str, float, list]]]:
+    """The function that gives texts their language, its share of words, and the spans."""
+    known = WordScores(model)
+
+    def label(texts: list[str]) -> list[tuple[str, float, list]]:
+        words = [WORD.findall(t.lower()) for t in texts]
+        known.learn(set().union(*words))
+        out = []
+        for own in words:
+            if not own or not model.languages:
+                out.append((UNKNOWN, 0.0, []))
+                continue
+            path = best_path(known.table[list(map(known.__getitem__, own))])
+            held = np.bincount(path, minlength=len(model.languages))
+            lengths = ((k, sum(1 for _ in g)) for k, g in groupby(path.tolist())) if held.max() < len(own) else [(path[0], len(own))]
+            out.append((model.languages[held.argmax()], float(held.max() / len(own)), [{"lang": model.languages[k], "words": n} for k, n in lengths]))
+        return out
+
+    return label
+
+
 def label_spans(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """doc_id, lang_pred, score and spans of every document.
 
@@ -160,29 +183,28 @@ def label_spans(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", t
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def start():
-        model = shared.value
-        known = WordScores(model)
-
-        def label(ids: list, texts: list[str]) -> dict:
-            words = [WORD.findall(t.lower()) for t in texts]
-            known.learn(set().union(*words))
-            langs, scores, spans = [], [], []
-            for own in words:
-                if not own or not model.languages:
-                    langs.append("und"), scores.append(0.0), spans.append([])
-                    continue
-                path = best_path(known.table[list(map(known.__getitem__, own))])
-                held = np.bincount(path, minlength=len(model.languages))
-                langs.append(model.languages[held.argmax()])
-                scores.append(float(held.max() / len(own)))
-                spans.append([{"lang": model.languages[k], "words": sum(1 for _ in g)} for k, g in groupby(path.tolist())] if held.max() < len(own) else [{"lang": langs[-1], "words": len(own)}])
+        label = text_labeller(shared.value)
+
+        def columns(ids: list, texts: list[str]) -> dict:
+            langs, scores, spans = zip(*label(texts))
             return {"doc_id": ids, "lang_pred": langs, "score": scores, "spans": spans}
 
-        return label
+        return columns
 
     return map_slices(docs, "doc_id long, lang_pred string, score double, spans array<struct<lang: string, words: long>>", start)
 
 
+def drop_unidentified(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The documents that are in a known language, with all their columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def start():
+        label = text_labeller(shared.value)
+        return lambda texts: [lang != UNKNOWN for lang, _, _ in label(texts)]
+
+    return filter_texts(docs, start)
+
+
 def identify_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted language of every document, learned from the languages that are not held out."""
     docs = read_table(spark, data_dir, "documents")

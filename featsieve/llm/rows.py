@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_ROWS = 256
+BROADCAST_IDS = 1_000_000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -53,6 +54,31 @@ def map_slices(df: DataFrame, schema: str, start: Callable[[], Callable[..., dic
     return df.mapInArrow(run, schema)
 
 
+def filter_texts(docs: DataFrame, start: Callable[[], Callable[[list[str]], list[bool]]], text_col: str = "text") -> DataFrame:
+    """The rows whose text passes, with all their columns and in one pass without a shuffle.
+
+    ``start()`` runs once per task and returns the function that decides on a list of texts; a
+    null text is passed to it as empty.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        passes = None
+        for batch in batches:
+            passes = passes or start()
+            for at in range(0, batch.num_rows, SLICE_ROWS):
+                part = batch.slice(at, SLICE_ROWS)
+                yield part.filter(pa.array(passes([t or "" for t in part.column(text_col).to_pylist()]), pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
+def without_rows(docs: DataFrame, dropped: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """``docs`` without the ids in ``dropped``. Up to a million ids are sent to every executor,
+    so that no text is shuffled; more are joined."""
+    dropped = dropped.select(id_col).checkpoint()
+    return docs.join(F.broadcast(dropped) if dropped.count() <= BROADCAST_IDS else dropped, id_col, "left_anti").select(docs.columns)
+
+
 def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Only the two needed columns, under fixed names; a null text counts as empty."""
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))

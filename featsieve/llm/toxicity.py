@@ -7,7 +7,7 @@ and a logistic regression over the scaled features gives the weights.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +17,7 @@ from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featsieve.llm.rows import held_out, id_and_text, map_slices, read_table
+from featsieve.llm.rows import filter_texts, held_out, id_and_text, map_slices, read_table
 
 ORDERS = (4, 5)
 SPACE_BITS = 20
@@ -106,26 +106,41 @@ def train(docs: DataFrame, labels: DataFrame, size: int = TRAINING_DOCUMENTS, fe
     return ToxicityModel(slots, fitted.coefficients.toArray() * ratios, float(fitted.intercept))
 
 
+def text_scorer(model: ToxicityModel) -> Callable[[str], float]:
+    weight = np.zeros(1 << SPACE_BITS, np.float32)
+    weight[model.slots] = model.weights
+
+    def score(text: str) -> float:
+        used = [s[weight[s] != 0] for s in ngram_slots(text)]
+        total = model.intercept + float(weight[np.unique(np.concatenate(used))].sum() if used else 0)
+        return float(1 / (1 + np.exp(-np.clip(total, -40, 40))))
+
+    return score
+
+
 def score_texts(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """doc_id and score (0 to 1) of every document; a null text counts as empty."""
     docs = id_and_text(docs, id_col, text_col)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def start():
-        model = shared.value
-        weight = np.zeros(1 << SPACE_BITS, np.float32)
-        weight[model.slots] = model.weights
-
-        def score(text: str) -> float:
-            used = [s[weight[s] != 0] for s in ngram_slots(text)]
-            total = model.intercept + float(weight[np.unique(np.concatenate(used))].sum() if used else 0)
-            return float(1 / (1 + np.exp(-np.clip(total, -40, 40))))
-
+        score = text_scorer(shared.value)
         return lambda ids, texts: {"doc_id": ids, "score": [score(t) for t in texts]}
 
     return map_slices(docs, "doc_id long, score double", start)
 
 
+def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+    """The documents that score below ``threshold``, with all their columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def start():
+        score = text_scorer(shared.value)
+        return lambda texts: [score(t) < threshold for t in texts]
+
+    return filter_texts(docs, start)
+
+
 def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score of every document, learned from the labels that are not held out."""
     docs = read_table(spark, data_dir, "documents")
