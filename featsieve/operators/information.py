@@ -125,7 +125,8 @@ def chi_square(binned: DataFrame, bins_col: str = "bins", y_col: str = "label_in
         if r is None:
             out.append((j, 0.0, 0, 1.0))
             continue
-        stat = max(0.0, n * (r["q"] - 1.0))
+        # sums of equal terms in another order differ in the last digits; equal features must tie
+        stat = float(f"{max(0.0, n * (r['q'] - 1.0)):.12g}")
         dof = (int(r["k"]) - 1) * (num_classes - 1)
         out.append((j, float(stat), int(dof), float(chi2_sf(stat, dof))))
     return out

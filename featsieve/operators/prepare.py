@@ -172,7 +172,7 @@ def _width(df: DataFrame, col: str) -> int:
     return int(row["w"] or 0)
 
 
-def approx_cuts(train: DataFrame, num_bins: int = 10, relative_error: float = 0.001,
+def approx_cuts(train: DataFrame, num_bins: int = 10, relative_error: float = 0.0001,
                 col: str = "features", n: int | None = None, width: int | None = None) -> list[list[float]]:
     """Approximate equal-frequency cut points per feature, merged when equal.
 

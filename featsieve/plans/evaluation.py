@@ -54,6 +54,34 @@ SELECT run_id, CAST(MAX(label) + 1 AS INTEGER) AS num_classes FROM scored_rows G
 """
 
 
+PER_CLASS_SQL = """
+WITH s AS (SELECT DISTINCT ON (run_id, sample_id) * FROM scored_rows),
+c AS (SELECT run_id, split, label AS class_index, 1 AS support, 0 AS predicted, (label = prediction)::INT AS tp FROM s
+      UNION ALL SELECT run_id, split, prediction, 0, 1, 0 FROM s)
+SELECT run_id, split, class_index, SUM(support)::BIGINT AS support, SUM(predicted)::BIGINT AS predicted,
+       SUM(tp) / NULLIF(SUM(predicted), 0) AS precision, SUM(tp) / NULLIF(SUM(support), 0) AS recall,
+       2.0 * SUM(tp) / (SUM(support) + SUM(predicted)) AS f1
+FROM c GROUP BY ALL
+"""
+
+CALIBRATION_SQL = """
+WITH s AS (SELECT DISTINCT ON (run_id, sample_id) *, list_max(probability) AS p FROM scored_rows WHERE probability IS NOT NULL)
+SELECT run_id, split, LEAST(FLOOR(p * 10), 9)::INT AS bin, COUNT(*) AS rows, AVG(p) AS mean_probability,
+       AVG((prediction = label)::INT) AS hit_rate
+FROM s GROUP BY ALL
+"""
+
+COMPARE_RUNS_SQL = """
+WITH s AS (SELECT DISTINCT ON (run_id, sample_id) run_id, split, sample_id, prediction = label AS hit FROM scored_rows),
+p AS (SELECT a.split, a.run_id AS run_a, b.run_id AS run_b, COUNT(*) FILTER (a.hit AND b.hit) AS both_right,
+             COUNT(*) FILTER (a.hit AND NOT b.hit) AS only_a_right, COUNT(*) FILTER (b.hit AND NOT a.hit) AS only_b_right,
+             COUNT(*) FILTER (NOT a.hit AND NOT b.hit) AS both_wrong
+      FROM s a JOIN s b ON a.split = b.split AND a.sample_id = b.sample_id AND a.run_id < b.run_id GROUP BY ALL)
+SELECT *, CASE WHEN only_a_right + only_b_right = 0 THEN 0
+          ELSE (only_a_right - only_b_right) ** 2 / (only_a_right + only_b_right) END AS statistic FROM p
+"""
+
+
 def read_scored(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/scored_rows.parquet")
 
@@ -139,3 +167,46 @@ def evaluation_report(spark: SparkSession, data_dir: str, run_id: str | None = N
             .option("header", True).csv(f"{folder}/tables"))
         store.mark_complete(spark, folder)
     return rep
+
+
+def per_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall and F1 of every class that occurs in a run and split, from the confusion counts."""
+    cells = confusion_matrix(spark, data_dir)
+    hit = F.when(F.col("label") == F.col("prediction"), F.col("rows")).otherwise(0)
+    sides = F.explode(F.array(F.struct(F.col("label").alias("class_index"), F.col("rows").alias("support"), F.lit(0).cast("long").alias("predicted"), hit.alias("tp")),
+                              F.struct(F.col("prediction").alias("class_index"), F.lit(0).cast("long").alias("support"), F.col("rows").alias("predicted"), F.lit(0).cast("long").alias("tp"))))
+    sums = (cells.select("run_id", "split", sides.alias("c")).groupBy("run_id", "split", "c.class_index")
+            .agg(*(F.sum(f"c.{k}").alias(k) for k in ("support", "predicted", "tp"))))
+    return sums.select("run_id", "split", "class_index", "support", "predicted", F.try_divide("tp", "predicted").alias("precision"),
+                       F.try_divide("tp", "support").alias("recall"), (2 * F.col("tp") / (F.col("support") + F.col("predicted"))).alias("f1"))
+
+
+def calibration_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean predicted probability against hit rate, in ten equal bins per run and split."""
+    rows = read_scored(spark, data_dir).where("probability IS NOT NULL").select(
+        "run_id", "split", "sample_id", F.array_max("probability").alias("p"), (F.col("prediction") == F.col("label")).cast("double").alias("hit"))
+    width = F.least(F.floor(F.col("p") * 10), F.lit(9)).cast("int")
+    return (rows.dropDuplicates(["run_id", "sample_id"]).groupBy("run_id", "split", width.alias("bin"))
+            .agg(F.count("*").alias("rows"), F.avg("p").alias("mean_probability"), F.avg("hit").alias("hit_rate")))
+
+
+def compare_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """McNemar's comparison of every two runs on the samples that both scored.
+
+    The runs of a sample meet in one small group, as many as there are runs; their pairs are then
+    counted map-side.
+    """
+    rows = read_scored(spark, data_dir).select("run_id", "split", "sample_id", (F.col("prediction") == F.col("label")).alias("hit"))
+    runs = rows.groupBy("split", "sample_id", "run_id").agg(F.first("hit").alias("hit"))
+    met = runs.groupBy("split", "sample_id").agg(F.sort_array(F.collect_list(F.struct("run_id", "hit"))).alias("runs"))
+    first = met.select("split", "runs", F.posexplode("runs").alias("i", "a"))
+    pairs = first.select("split", "a", F.explode(F.slice("runs", F.col("i") + 2, F.size("runs"))).alias("b"))
+
+    def count(a: bool, b: bool):
+        return F.count_if((F.col("a.hit") == a) & (F.col("b.hit") == b))
+
+    counts = pairs.groupBy("split", F.col("a.run_id").alias("run_a"), F.col("b.run_id").alias("run_b")).agg(
+        count(True, True).alias("both_right"), count(True, False).alias("only_a_right"),
+        count(False, True).alias("only_b_right"), count(False, False).alias("both_wrong"))
+    a, b = F.col("only_a_right"), F.col("only_b_right")
+    return counts.withColumn("statistic", F.coalesce(F.try_divide((a - b) * (a - b), a + b), F.lit(0.0)))

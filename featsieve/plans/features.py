@@ -14,7 +14,9 @@ from featsieve.functions.arrays import columns_array, names_array
 from featsieve.operators import information, prepare
 from featsieve.operators.selection import SelectionInputs
 from featsieve.plans.selection import feature_name, inputs_for
+from featsieve.session import new_run_id
 from featsieve.sources import feature_tables as ft
+from featsieve.sources import store
 
 
 _ALL_FEATURES_PRESENT = " AND ".join(f"{c} IS NOT NULL" for c in ft.IMAGE_FEATURES.feature_cols)
@@ -38,9 +40,14 @@ GROUP BY label
 """
 
 
-def load_feature_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid rows of both splits: ``split, sample_id, label, features`` (invalid rows quarantined)."""
-    return ft.load_dir(spark, data_dir).valid
+def load_feature_tables(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
+    """Valid rows of both splits: ``split, sample_id, label, features``.
+
+    Invalid rows are written with their reason below the run's folder, as ``quarantine``.
+    """
+    tables = ft.load_dir(spark, data_dir)
+    store.write_parquet(tables.quarantine, f"{store.run_dir(spark, 'features', 'load', run_id or new_run_id())}/quarantine")
+    return tables.valid
 
 
 def quarantined_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,6 +154,15 @@ def relieff_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "feature string, weight double, rank int")
 
 
+def relieff_discrete_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Discrete ReliefF weight of every binned feature with its rank."""
+    inputs = inputs_for(spark, data_dir)
+    w = inputs.relieff_weights(discrete=True)
+    order = sorted(range(len(w)), key=lambda j: (-round(w[j], 9), j))
+    rows = [(feature_name(inputs.layout, j), float(w[j]), rank) for rank, j in enumerate(order, 1)]
+    return spark.createDataFrame(rows, "feature string, weight double, rank int")
+
+
 # --------------------------------------------------------------------------- profiles
 
 TABLES = ("feature_train", "feature_test")

@@ -148,7 +148,7 @@ def _image_study(spark: SparkSession, data_dir: str, network: Network, classifie
     cuts = prepare.exact_cuts(table.where(F.col("split") == "train").select("features"), 10,
                               width=network.output_dim)
     binned = prepare.discretize(table, cuts)
-    ranked = information.chi_square_ranking(information.chi_square(binned, width=network.output_dim))
+    ranked = information.chi_square_ranking(information.chi_square(binned.where(F.col("split") == "train"), width=network.output_dim))
     keep = sorted(j for (j, _s, _d, _p, r) in ranked if r <= num_features)
     selected = table.withColumn("features", pick("features", keep))
     vec = persist(models.ArrayToVector().transform(selected))

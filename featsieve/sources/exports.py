@@ -32,37 +32,49 @@ def _schema(layout: TableLayout) -> T.StructType:
 
 def append_rows(spark: SparkSession, rows: DataFrame, target: str, run_id: str,
                 layout: TableLayout = IMAGE_FEATURES) -> None:
-    """Append the rows of ``rows`` (raw layout) whose ids the folder does not hold yet."""
-    commit = f"{target}/_commits/{run_id}"
-    if store.exists(spark, commit):
+    """Append the rows of ``rows`` (raw layout) whose ids the folder does not hold yet.
+
+    Runs that stopped halfway are finished first, so their ids count as written only when their
+    rows are there, whichever run id comes next.
+    """
+    for stopped in store.list_names(spark, f"{target}/_staging"):
+        if stopped != run_id and store.is_complete(spark, f"{target}/_staging/{stopped}/rows"):
+            _publish(spark, target, stopped, layout)
+    if store.exists(spark, f"{target}/_commits/{run_id}"):
         return
-    ledger = f"{target}/_ledger"
-    staging = f"{target}/_staging/{run_id}"
+    ledger, staged = f"{target}/_ledger", f"{target}/_staging/{run_id}/rows"
     id_col = layout.id_col
-    if not store.is_complete(spark, f"{staging}/rows"):
+    if not store.is_complete(spark, staged):
         fresh = rows.dropDuplicates([id_col])
-        written = [n for n in store.list_names(spark, ledger) if n.startswith("run_id=")
-                   and n != f"run_id={run_id}"]
+        written = [n for n in store.list_names(spark, ledger) if n.startswith("run_id=") and n != f"run_id={run_id}"]
         if written:
             prior = spark.read.parquet(*[f"{ledger}/{n}" for n in written]).select(id_col)
             fresh = fresh.join(prior, id_col, "left_anti")
         cols = [f"`{id_col}`", *[f"CAST(`{c}` AS DOUBLE) AS `{c}`" for c in layout.feature_cols],
                 f"CAST(`{layout.label_col}` AS INT) AS label"]
-        store.write_parquet(fresh.selectExpr(*cols), f"{staging}/rows")
-        store.mark_complete(spark, f"{staging}/rows")
+        store.write_parquet(fresh.selectExpr(*cols), staged)
+        store.mark_complete(spark, staged)
+    _publish(spark, target, run_id, layout)
+
+
+def _publish(spark: SparkSession, target: str, run_id: str, layout: TableLayout) -> None:
+    """Bring a run whose rows are staged to its end, from wherever it stopped."""
+    commit = f"{target}/_commits/{run_id}"
+    if store.exists(spark, commit):
+        return
+    ledger, staging = f"{target}/_ledger/run_id={run_id}", f"{target}/_staging/{run_id}"
     staged = spark.read.parquet(f"{staging}/rows")
-    if not store.is_complete(spark, f"{ledger}/run_id={run_id}"):
-        store.write_parquet(staged.select(id_col), f"{ledger}/run_id={run_id}")
-        store.mark_complete(spark, f"{ledger}/run_id={run_id}")
+    if not store.is_complete(spark, ledger):
+        store.write_parquet(staged.select(layout.id_col), ledger)
+        store.mark_complete(spark, ledger)
     if not store.is_complete(spark, f"{staging}/csv"):
         (staged.select(*layout.feature_cols, "label").write.mode("overwrite")
                .option("header", False).csv(f"{staging}/csv"))
         store.mark_complete(spark, f"{staging}/csv")
-    parts = [n for n in store.list_names(spark, f"{staging}/csv") if n.startswith("part-")]
-    for i, name in enumerate(parts):
-        dst = f"{target}/part-{run_id}-{i:05d}.csv"
-        if not store.exists(spark, dst):
-            store.rename(spark, f"{staging}/csv/{name}", dst)
+    # a part keeps its name, so the parts that are left after a stop never take another one's
+    for name in store.list_names(spark, f"{staging}/csv"):
+        if name.startswith("part-"):
+            store.rename(spark, f"{staging}/csv/{name}", f"{target}/part-{run_id}-{name.removeprefix('part-')}")
     store.write_marker(spark, commit)
 
 

@@ -28,11 +28,11 @@ from featsieve.sources import store
 
 def table_stream(spark: SparkSession, folder: str, table: str, schema: T.StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of the parquet files of one table in ``folder`` (``<table>.parquet`` or parts of it)."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
+    """A stream of one table in ``folder``: every ``<table>*.parquet``, a file or a folder of part files."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{table}*.parquet")
 
 
 def run_until_caught_up(writer, checkpoint: str) -> None:
