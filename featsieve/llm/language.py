@@ -157,11 +157,13 @@ def text_labeller(model: LanguageModel) -> Callable[[list[str]], list[tuple[str,
     known = WordScores(model)
 
     def label(texts: list[str]) -> list[tuple[str, float, list]]:
+        if not model.languages:
+            return [(UNKNOWN, 0.0, [])] * len(texts)
         words = [WORD.findall(t.lower()) for t in texts]
         known.learn(set().union(*words))
         out = []
         for own in words:
-            if not own or not model.languages:
+            if not own:
                 out.append((UNKNOWN, 0.0, []))
                 continue
             path = best_path(known.table[list(map(known.__getitem__, own))])
