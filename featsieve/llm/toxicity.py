@@ -100,7 +100,9 @@ def train(docs: DataFrame, labels: DataFrame, size: int = TRAINING_DOCUMENTS, fe
     def scaled(present: list[int]) -> SparseVector:
         return SparseVector(len(ratios), present, ratios[present])
 
-    rows = sample.mapInArrow(present, "label double, present array<int>").select("label", scaled("present").alias("features")).persist()
+    # written in between, so that a task never needs two Python processes at once
+    found = sample.mapInArrow(present, "label double, present array<int>").checkpoint()
+    rows = found.select("label", scaled("present").alias("features")).persist()
     fitted = LogisticRegression(maxIter=100, regParam=penalty, standardization=False).fit(rows)
     rows.unpersist()
     return ToxicityModel(slots, fitted.coefficients.toArray() * ratios, float(fitted.intercept))
