@@ -53,11 +53,25 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def frequent_words(texts: DataFrame, words: int) -> list[str]:
+    """The corpus's most frequent words, ``words`` at most.
+
+    Words are taken in steps of falling frequency, each whole or not at all, so only the chosen
+    ones come to the driver. Words that occur once are never frequent.
+    """
+    counts = word_counts(texts).where("n > 1").withColumn("step", F.floor(F.log2("n") * 8)).checkpoint()
+    chosen, lowest = 0, None
+    for step, n in counts.groupBy("step").count().orderBy(F.desc("step")).collect():
+        if (chosen := chosen + n) > words:
+            break
+        lowest = step
+    return [] if lowest is None else [r.word for r in counts.where(F.col("step") >= lowest).select("word").collect()]
+
+
 def ship_lexicon(texts: DataFrame, definition: str, words: int = LEXICON_WORDS) -> str:
     """Compile the corpus's most frequent words and send the file to all executors; returns its name."""
     encoder = WordEncoder(definition, limit=0)
-    top = word_counts(texts).orderBy(F.desc("n"), "word").limit(words).collect()
-    entries = {(encoder.space + r.word).encode(): encoder.merged(r.word) for r in top}
+    entries = {(encoder.space + w).encode(): encoder.merged(w) for w in frequent_words(texts, words)}
     name = f"lexicon-{uuid.uuid4().hex}"
     path = os.path.join(tempfile.mkdtemp(prefix="featsieve-lexicon-"), name)
     compile_lexicon(entries, path)
