@@ -43,6 +43,7 @@ from featsieve.functions.stats import chi2_sf
 from featsieve.session import max_broadcast_rows
 
 GREEDY_METHODS = ("mim", "mifs", "mrmr", "jmi", "icap", "cmim", "if")
+WITHOUT_CLASS = ("mim", "mifs", "mrmr")  # criteria whose redundancy does not depend on the class
 
 
 def _xlogx(c: Column) -> Column:
@@ -143,18 +144,22 @@ def chi_square_ranking(scores: list[tuple[int, float, int, float]]) -> list[tupl
 
 @dataclass
 class PairCache:
-    """Joint entropies against already-counted picks: ``s -> (H(Xj,Xs), H(Xj,Xs,Y))`` arrays."""
+    """Joint entropies against already-counted picks: ``s -> (H(Xj,Xs), H(Xj,Xs,Y))`` arrays.
+
+    The second is None for picks that were counted without the class.
+    """
 
     binned: DataFrame
     n: int
     width: int
     bins_col: str = "bins"
     y_col: str = "label_index"
-    store: dict[int, tuple[np.ndarray, np.ndarray]] = field(default_factory=dict)
+    store: dict[int, tuple[np.ndarray, np.ndarray | None]] = field(default_factory=dict)
     passes: int = 0
 
-    def ensure(self, picks: set[int]) -> None:
-        todo = sorted(p for p in picks if p not in self.store)
+    def ensure(self, picks: set[int], by_class: bool = True) -> None:
+        """Count the picks not counted yet; without the class there are up to C times fewer cells."""
+        todo = sorted(p for p in picks if p not in self.store or by_class and self.store[p][1] is None)
         if not todo:
             return
         self.passes += 1
@@ -166,9 +171,12 @@ class PairCache:
                         F.posexplode("bins").alias("j", "bj")))
         # one job: cell counts, then per (s, j, bj, bs) both the class-joint sum and the
         # pair count, then per (s, j) the two entropy sums
-        cells = base.groupBy("s", "j", "bj", "bs", "y").count().withColumnRenamed("count", "c")
-        pairs = cells.groupBy("s", "j", "bj", "bs").agg(F.sum(_xlogx(F.col("c"))).alias("jsy"),
-                                                      F.sum("c").alias("c"))
+        if by_class:
+            cells = base.groupBy("s", "j", "bj", "bs", "y").agg(F.count("*").alias("c"))
+            pairs = cells.groupBy("s", "j", "bj", "bs").agg(F.sum(_xlogx(F.col("c"))).alias("jsy"),
+                                                          F.sum("c").alias("c"))
+        else:
+            pairs = base.groupBy("s", "j", "bj", "bs").agg(F.lit(0.0).alias("jsy"), F.count("*").alias("c"))
         sums = (pairs.groupBy("s", "j").agg(F.sum("jsy").alias("jsy"), F.sum(_xlogx(F.col("c"))).alias("js"))
                      .collect())
         for s in todo:
@@ -178,7 +186,7 @@ class PairCache:
             self.store[r["s"]][1][r["j"]] = r["jsy"]
         for s in todo:
             a, b = self.store[s]
-            self.store[s] = (_entropy(self.n, a), _entropy(self.n, b))
+            self.store[s] = (_entropy(self.n, a), _entropy(self.n, b) if by_class else None)
 
 
 def _argmax_rounded(scores: np.ndarray, allowed: np.ndarray) -> int:
@@ -196,7 +204,7 @@ class _Criterion:
     acc: np.ndarray | None = None
     counted: int = 0  # how many chosen features are folded into ``acc``
 
-    def fold(self, red: np.ndarray, cond: np.ndarray) -> None:
+    def fold(self, red: np.ndarray, cond: np.ndarray | None) -> None:
         m = self.method
         if self.acc is None:
             self.acc = np.full_like(red, -np.inf) if m in ("cmim", "if") else np.zeros_like(red)
@@ -239,14 +247,14 @@ def greedy_select(binned: DataFrame, methods: list[str] | tuple[str, ...], k: in
     crits = [_Criterion(m, beta) for m in methods]
     mi = rel.mi
     for _ in range(k):
-        need = {c.chosen[-1] for c in crits if c.method != "mim" and c.counted < len(c.chosen)}
-        cache.ensure(need)
+        behind = [c for c in crits if c.method != "mim" and c.counted < len(c.chosen)]
+        cache.ensure({c.chosen[-1] for c in behind}, any(c.method not in WITHOUT_CLASS for c in behind))
         for c in crits:
             if c.method != "mim" and c.counted < len(c.chosen):
                 s = c.chosen[-1]
                 h_js, h_jsy = cache.store[s]
                 red = rel.h_x + rel.h_x[s] - h_js
-                cond = rel.h_xy + rel.h_xy[s] - h_jsy - rel.h_y
+                cond = None if h_jsy is None else rel.h_xy + rel.h_xy[s] - h_jsy - rel.h_y
                 c.fold(red, cond)
             allowed = np.ones(d, dtype=bool)
             allowed[c.chosen] = False

@@ -114,10 +114,14 @@ def unlabel_stage(labels: list[int]) -> Transformer:
 
 
 def scoring_pipeline(labels: list[int] | None, classifier: Model,
-                     ranges: tuple[list[float], list[float]] | None = None) -> PipelineModel:
-    """Label index, optional train-range scaling (clipped), vectorizer and classifier as one model."""
+                     ranges: tuple[list[float], list[float]] | None = None, indexed: bool = False) -> PipelineModel:
+    """Label index, optional train-range scaling (clipped), vectorizer and classifier as one model.
+
+    With ``indexed``, the model's input holds class indices already and only the way back from a
+    prediction to its label is stored.
+    """
     stages: list[Transformer] = []
-    if labels is not None:
+    if labels is not None and not indexed:
         stages += label_stages(labels)
     if ranges is not None:
         stages.append(ArrayMinMax(inputCol="features", outputCol="features", mins=ranges[0], maxs=ranges[1],

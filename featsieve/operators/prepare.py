@@ -29,7 +29,7 @@ class LabelIndex:
     ``StringIndexer(stringOrderType="frequencyDesc")`` gives on the label's text.
     """
 
-    labels: list[int]
+    labels: list[int] | list[str]
     counts: list[int]
 
     @staticmethod
@@ -44,10 +44,11 @@ class LabelIndex:
 
     def table(self, spark) -> DataFrame:
         """``label, label_index, train_rows`` as a small DataFrame."""
-        schema = T.StructType([T.StructField("label", T.IntegerType()),
+        text = any(isinstance(label, str) for label in self.labels)
+        schema = T.StructType([T.StructField("label", T.StringType() if text else T.IntegerType()),
                                T.StructField("label_index", T.DoubleType()),
                                T.StructField("train_rows", T.LongType())])
-        data = [(int(l), float(i), int(c)) for i, (l, c) in enumerate(zip(self.labels, self.counts))]
+        data = [(l, float(i), int(c)) for i, (l, c) in enumerate(zip(self.labels, self.counts))]
         return spark.createDataFrame(data, schema)
 
     def apply(self, df: DataFrame, label_col: str = "label", out_col: str = "label_index") -> DataFrame:

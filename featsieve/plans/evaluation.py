@@ -6,7 +6,7 @@ one report.  Rows repeated with the same run and sample are counted once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from featsieve.operators import metrics as M
@@ -81,6 +81,19 @@ SELECT *, CASE WHEN only_a_right + only_b_right = 0 THEN 0
           ELSE (only_a_right - only_b_right) ** 2 / (only_a_right + only_b_right) END AS statistic FROM p
 """
 
+MODEL_DRIFT_SQL = """
+WITH s AS (SELECT DISTINCT ON (prediction_id) * FROM served_predictions),
+w AS (SELECT *, ((epoch_us(predicted_at) - MIN(epoch_us(predicted_at)) OVER (PARTITION BY model_version)) // 604800000000)::INT AS week FROM s),
+p AS (SELECT model_version, week, prediction, COUNT(*) / SUM(COUNT(*)) OVER (PARTITION BY model_version, week) AS share FROM w GROUP BY model_version, week, prediction),
+c AS (SELECT * FROM (SELECT DISTINCT model_version, week FROM p) JOIN (SELECT DISTINCT model_version, prediction FROM p) USING (model_version)),
+d AS (SELECT c.model_version, c.week, SUM(ABS(COALESCE(a.share, 0) - COALESCE(b.share, 0))) / 2 AS drift
+      FROM c LEFT JOIN p a USING (model_version, week, prediction)
+      LEFT JOIN p b ON b.model_version = c.model_version AND b.week = 0 AND b.prediction = c.prediction GROUP BY ALL)
+SELECT model_version, week, COUNT(*) AS predictions, COUNT(label) AS labelled,
+       AVG((prediction = label)::INT) AS accuracy, AVG(confidence) AS mean_confidence, ANY_VALUE(drift) AS drift
+FROM w JOIN d USING (model_version, week) GROUP BY model_version, week
+"""
+
 
 def read_scored(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/scored_rows.parquet")
@@ -210,3 +223,25 @@ def compare_runs(spark: SparkSession, data_dir: str) -> DataFrame:
         count(False, True).alias("only_b_right"), count(False, False).alias("both_wrong"))
     a, b = F.col("only_a_right"), F.col("only_b_right")
     return counts.withColumn("statistic", F.coalesce(F.try_divide((a - b) * (a - b), a + b), F.lit(0.0)))
+
+
+def model_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy, confidence and change of the predicted classes of every served model, by week.
+
+    Weeks count from a model's first prediction. Drift is half the summed difference between a
+    week's class shares and those of the first week, which equals the sum of all gains. Rows are
+    counted per model, week and class first; the windows then hold one row per class or week.
+    """
+    served = spark.read.parquet(f"{data_dir}/served_predictions.parquet").dropDuplicates(["prediction_id"])
+    served = served.withColumn("at", F.unix_micros("predicted_at"))
+    starts = served.groupBy("model_version").agg(F.min("at").alias("start"))
+    week = F.floor((F.col("at") - F.col("start")) / F.lit(7 * 86_400_000_000)).cast("int")
+    cells = (served.join(starts, "model_version").groupBy("model_version", week.alias("week"), "prediction")
+             .agg(F.count("*").alias("n"), F.count("label").alias("labelled"), F.count_if(F.col("prediction") == F.col("label")).alias("hits"),
+                  F.sum("confidence").alias("confidence")))
+    shares = cells.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("model_version", "week")))
+    at_first = F.max(F.when(F.col("week") == 0, F.col("share"))).over(Window.partitionBy("model_version", "prediction"))
+    gains = shares.withColumn("gain", F.greatest(F.col("share") - F.coalesce(at_first, F.lit(0.0)), F.lit(0.0)))
+    return gains.groupBy("model_version", "week").agg(
+        F.sum("n").alias("predictions"), F.sum("labelled").alias("labelled"), F.try_divide(F.sum("hits"), F.sum("labelled")).alias("accuracy"),
+        (F.sum("confidence") / F.sum("n")).alias("mean_confidence"), F.least(F.sum("gain"), F.lit(1.0)).alias("drift"))

@@ -327,6 +327,36 @@ def feature_table_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(out, schema)
 
 
+def visual_word_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Defect counts of the stored visual-word tables.
+
+    A picture's second upload has its file name with a copy number. Copied words are found among
+    words whose values give the same digest over all rows, and then compared row by row.
+    """
+    layout = ft.VISUAL_WORDS
+    labels = _raw(spark, data_dir, "bow_train", layout).select("label").distinct()
+    out = []
+    for name in ("bow_train", "bow_val"):
+        raw = _raw(spark, data_dir, name, layout)
+        table = raw.select("file_name", "label", ft.pack_features(layout).alias("x"))
+        picture = F.regexp_replace(F.regexp_replace("file_name", r"\.[^.]*\z", ""), r" copy \([0-9]+\)\z", "")
+        uploads = table.groupBy(picture.alias("picture")).agg(F.count("*").alias("n")).agg(F.sum(F.col("n") - 1)).first()[0]
+        rows = table.agg(F.count("*").alias("rows"), F.count_if(F.forall("x", lambda v: v == 0)).alias("all_zero"),
+                         F.count_if(F.col("label").isNull()).alias("null_label")).first()
+        words = (table.select("file_name", F.posexplode("x").alias("j", "v")).groupBy("j")
+                 .agg(F.min("v").alias("lo"), F.max("v").alias("hi"), F.bit_xor(F.xxhash64("file_name", "v")).alias("digest"))
+                 .orderBy("j").collect())
+        first: dict[int, int] = {}
+        alike = [(first[w["digest"]], w["j"]) for w in words if first.setdefault(w["digest"], w["j"]) != w["j"]]
+        same = table.agg(*(F.bool_and(F.col("x")[a] == F.col("x")[b]) for a, b in alike)).first() if alike else []
+        values = {"rows": rows["rows"], "repeated_uploads": uploads or 0, "all_zero": rows["all_zero"], "null_label": rows["null_label"],
+                  "constant_features": sum(w["lo"] == w["hi"] for w in words), "copied_features": sum(map(bool, same))}
+        if name == "bow_val":
+            values["unseen_label"] = table.where("label IS NOT NULL").join(labels, "label", "left_anti").count()
+        out += [(name, check, count) for check, count in values.items()]
+    return spark.createDataFrame(out, "table_name string, check string, count long")
+
+
 def sample_rows(spark: SparkSession, data_dir: str, n: int = 20, seed: int = 42) -> DataFrame:
     """n valid train rows drawn uniformly without replacement, reproducible for a seed.
 

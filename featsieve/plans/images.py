@@ -86,6 +86,22 @@ def image_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select("label", "pictures", (F.col("pictures") / total).alias("share"))
 
 
+def repeated_pictures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pictures stored more than once, by size and pixel values, with all their paths.
+
+    Such copies leak between folds and from train to validation. Only a digest of the pixels is
+    shuffled.
+    """
+    files = _store(spark, data_dir)
+    pictures = I.train_pictures(files, with_pixels=True).drop("token").unionByName(I.val_pictures(files, with_pixels=True))
+    digest = F.sha2(F.array_join("pixels", ","), 256).alias("digest")
+    groups = (pictures.select("path", "height", "width", "n_channels", digest).groupBy("height", "width", "n_channels", "digest")
+              .agg(F.sort_array(F.collect_list("path")).alias("paths"), F.count("*").alias("copies"),
+                   F.count_if(F.col("path").startswith("train/")).alias("train_copies"),
+                   F.count_if(F.col("path").startswith("val/")).alias("val_copies")))
+    return groups.where("copies > 1").select(F.col("paths")[0].alias("path"), "copies", "train_copies", "val_copies", "paths")
+
+
 def corrupt_image_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files of the store no image job can use, with the reason."""
     return I.unusable_files(_store(spark, data_dir))

@@ -32,7 +32,7 @@ RANKING_SCHEMA = T.StructType([T.StructField("rank", T.IntegerType()),
 
 
 def feature_name(layout: ft.TableLayout, j: int) -> str:
-    return f"{layout.feature_prefix}{j:03d}"
+    return layout.feature_cols[j]
 
 
 def ranking_frame(spark: SparkSession, layout: ft.TableLayout,
@@ -113,6 +113,12 @@ select_relieff_job = _job("relieff")
 select_relieff_discrete_job = _job("relieff_discrete")
 
 
+def select_labelled_table(spark: SparkSession, data_dir: str, k: int = 3, run_id: str | None = None) -> DataFrame:
+    """mRMR selection of k columns of the picture measures, a labelled table with free column names."""
+    train, test = (spark.read.parquet(f"{data_dir}/measures_{split}.parquet") for split in ("train", "test"))
+    return selection_job(spark, SelectionInputs(ft.labelled_pair(train, test)), "mrmr", k, run_id).ranking
+
+
 def reduce_pca_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Project valid rows on the 20 leading principal axes (uncentred) and write the reduced tables."""
     inputs = inputs_for(spark, data_dir)

@@ -29,9 +29,12 @@ class TableLayout:
     label_col: str = "label"
     id_type: T.DataType = T.LongType()
     feature_type: T.DataType = T.DoubleType()
+    names: tuple[str, ...] | None = None  # feature columns of a table that does not number them
 
     @property
     def feature_cols(self) -> list[str]:
+        if self.names is not None:
+            return list(self.names)
         return [f"{self.feature_prefix}{j:03d}" for j in range(self.num_features)]
 
     def schema(self) -> T.StructType:
@@ -65,7 +68,8 @@ def read_table(spark: SparkSession, path: str, layout: TableLayout = IMAGE_FEATU
 
 def pack_features(layout: TableLayout) -> Column:
     """The feature columns as one ``array<double>`` in index order (one parsed expression)."""
-    return F.expr("array(" + ", ".join(f"CAST(`{c}` AS DOUBLE)" for c in layout.feature_cols) + ")")
+    quoted = [c.replace("`", "``") for c in layout.feature_cols]
+    return F.expr("array(" + ", ".join(f"CAST(`{c}` AS DOUBLE)" for c in quoted) + ")")
 
 
 def _any_null(col: Column) -> Column:
@@ -109,8 +113,29 @@ def validate(train: DataFrame, test: DataFrame,
     map it).  The unseen-label check is a semi/anti join against the distinct train labels,
     a class-sized table that adaptive execution broadcasts once it has measured it.
     """
-    def tagged(df: DataFrame, split: str) -> DataFrame:
-        p = packed(df, layout)
+    return checked(packed(train, layout), packed(test, layout), layout)
+
+
+def labelled_pair(train: DataFrame, test: DataFrame) -> FeatureTables:
+    """Any labelled train/test pair: the last train column is the label, all others are features.
+
+    Test columns are matched by name. Such tables have no id, so equal rows each count; rows are
+    numbered as they are read, for the methods that tell samples apart.
+    """
+    *features, label = train.columns
+    layout = TableLayout(num_features=len(features), label_col=label, names=tuple(features))
+
+    def numbered(df: DataFrame) -> DataFrame:
+        text = F.expr("CAST(`" + label.replace("`", "``") + "` AS STRING)")
+        return df.select(F.monotonically_increasing_id().alias(layout.id_col), text.alias("label"),
+                         pack_features(layout).alias("features"))
+
+    return checked(numbered(train), numbered(test), layout)
+
+
+def checked(train: DataFrame, test: DataFrame, layout: TableLayout) -> FeatureTables:
+    """Split packed rows (``id, label, features``) into valid and quarantined ones."""
+    def tagged(p: DataFrame, split: str) -> DataFrame:
         reason = (F.when(F.col("label").isNull(), F.lit("null_label"))
                    .when(_any_null(F.col("features")), F.lit("null_feature")))
         return p.select(F.lit(split).alias("split"), layout.id_col, "label", "features",

@@ -95,9 +95,12 @@ def test_select_then_classify_reads_written_tables(spark, small_tables):
     inputs = SelectionInputs(tables)
     out = S.selection_job(spark, inputs, "chisq", 3, run_id="s2")
     train, test = S.read_reduced(spark, out, 3)
-    training = C.prepare_selected(train, test, "nb")
+    training = C.prepare_selected(train, test, "nb", inputs.index.labels)
     metrics = C.classification_job(spark, training, "nb", "chisq_then_nb", run_id="s2").collect()
     assert {r["metric"] for r in metrics} == {"accuracy", "f1", "topNAccuracy"}
+    model = PipelineModel.load(f"{store.run_dir(spark, 'classification', 'chisq_then_nb', 's2')}/model")
+    named = model.transform(training.table).select("prediction", "predicted_label_text").distinct().collect()
+    assert all(int(text) == inputs.index.labels[int(p)] for p, text in named)
 
 
 def test_stored_selector_is_reused_and_width_checked(spark, small_tables, tmp_path):
