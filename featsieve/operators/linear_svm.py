@@ -1,0 +1,192 @@
+"""One-vs-rest linear support vector machines, all classes fitted together.
+
+Each class has its own convex problem: the mean hinge loss of its rows against all others plus
+an L2 penalty. Fitting them one after another reads the rows again for every step of every class.
+Here the problems advance side by side, and one pass over the rows serves a step of all of them,
+so the number of passes doesn't grow with the number of classes.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Generator, Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark import StorageLevel, keyword_only
+from pyspark.ml import Estimator, Transformer
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.param.shared import HasFeaturesCol, HasLabelCol, HasMaxIter, HasPredictionCol, HasRegParam, HasTol
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from featsieve.session import cut_lineage
+
+Evaluated = tuple[float, np.ndarray]
+REMEMBERED_STEPS = 10
+LINE_STEPS = 25
+#: The driver adds up the sums of so many tasks itself; more are first added up by other tasks.
+SUMMED_AT_ONCE = 32
+
+
+def descent_direction(gradient: np.ndarray, steps: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """Limited-memory BFGS direction from the last moves and changes of the gradient."""
+    q, used = gradient.copy(), []
+    for moved, change in reversed(steps):
+        share = moved @ q / (moved @ change)
+        q -= share * change
+        used.append(share)
+    if steps:
+        moved, change = steps[-1]
+        q *= moved @ change / (change @ change)
+    for (moved, change), share in zip(steps, reversed(used)):
+        q += (share - change @ q / (moved @ change)) * moved
+    return -q
+
+
+def minimize(start: np.ndarray, max_iter: int, tol: float) -> Generator[np.ndarray, Evaluated, np.ndarray]:
+    """Minimize a convex function that may have kinks; yields points and is sent (value, gradient).
+
+    The line search asks for enough descent and for a slope that has flattened, which also holds
+    at kinks. The search ends when ten steps together gain less than ``tol`` of the value, or when
+    no step leads down.
+    """
+    point, steps = start, []
+    value, gradient = yield point
+    values = [value]
+    for _ in range(max_iter):
+        direction = descent_direction(gradient, steps)
+        slope = gradient @ direction
+        if slope >= 0:
+            break
+        low, high, length, accepted = 0.0, np.inf, 1.0 if steps else 1 / max(1.0, np.linalg.norm(gradient)), None
+        for _ in range(LINE_STEPS):
+            trial = point + length * direction
+            found = yield trial
+            if found[0] > value + 1e-4 * length * slope:
+                high = length
+            else:
+                accepted = trial, found
+                if found[1] @ direction >= 0.9 * slope:
+                    break
+                low = length
+            length = (low + high) / 2 if np.isfinite(high) else 2 * low
+        if accepted is None:
+            if not steps:
+                break
+            steps = []  # what was learned of the curvature misleads here; go on by steepest descent
+            continue
+        trial, (value, new_gradient) = accepted
+        moved, change = trial - point, new_gradient - gradient
+        if moved @ change > 1e-12 * (change @ change):
+            steps = [*steps[1 - REMEMBERED_STEPS :], (moved, change)]
+        point, gradient = trial, new_gradient
+        values.append(value)
+        if len(values) > 10 and values[-11] - value <= tol * max(abs(value), 1e-12):
+            break
+    return point
+
+
+def minimize_together(evaluate, starts: np.ndarray, max_iter: int, tol: float) -> np.ndarray:
+    """Run one search per row of ``starts``; ``evaluate(which, points)`` answers a step of all
+    that are still going."""
+    searches = {k: minimize(s, max_iter, tol) for k, s in enumerate(starts)}
+    asked, done = {k: next(s) for k, s in searches.items()}, starts.copy()
+    while asked:
+        which = np.array(list(asked))
+        values, gradients = evaluate(which, np.stack(list(asked.values())))
+        for k, value, gradient in zip(which.tolist(), values, gradients):
+            try:
+                asked[k] = searches[k].send((float(value), gradient))
+            except StopIteration as finished:
+                done[k] = finished.value
+                del asked[k]
+    return done
+
+
+def hinge_sums(x: np.ndarray, y: np.ndarray, which: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """For each class of ``which``: summed hinge loss of the rows, then its gradient.
+
+    The last column of ``x`` is 1 and carries the intercept.
+    """
+    side = np.where(y[:, None] == which, 1.0, -1.0)
+    short = 1 - side * (x @ weights.T)
+    return np.column_stack([np.maximum(short, 0).sum(0), -((short > 0) * side).T @ x])
+
+
+class OneVsRestSVM(Estimator, HasFeaturesCol, HasLabelCol, HasMaxIter, HasRegParam, HasTol):
+    """Fit one linear SVM per class on standardized features.
+
+    Class indices run from 0; an index without rows gets a machine that rejects every row.
+    """
+
+    @keyword_only
+    def __init__(self, featuresCol: str = "features", labelCol: str = "label", maxIter: int = 100, regParam: float = 0.0, tol: float = 1e-6):
+        super().__init__()
+        self._setDefault(maxIter=100, regParam=0.0, tol=1e-6)
+        self._set(**self._input_kwargs)
+
+    def _fit(self, df: DataFrame) -> LinearClassifier:
+        rows = df.select(vector_to_array(self.getFeaturesCol()).alias("x"), F.col(self.getLabelCol()).cast("int").alias("y"))
+
+        def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                if len(batch):
+                    yield pd.DataFrame({"x": [np.stack(batch["x"]).tobytes()], "y": [batch["y"].to_numpy(np.int32).tobytes()]})
+
+        def arrays(row) -> tuple[np.ndarray, np.ndarray]:
+            y = np.frombuffer(row.y, np.int32)
+            return np.frombuffer(row.x).reshape(len(y), -1), y
+
+        # hundreds of passes follow, and each would send its tasks the whole plan behind the rows
+        data = cut_lineage(rows.mapInPandas(blocks, "x binary, y binary")).rdd.map(arrays).persist(StorageLevel.MEMORY_AND_DISK)
+        context = df.sparkSession.sparkContext
+        depth = 1 if data.getNumPartitions() <= SUMMED_AT_ONCE else 2
+
+        try:
+            n, total, classes = data.map(lambda b: (len(b[1]), b[0].sum(0), b[1].max() + 1)).treeReduce(lambda a, b: (a[0] + b[0], a[1] + b[1], max(a[2], b[2])))
+            mean = total / n
+            spread = np.sqrt(data.map(lambda b: ((b[0] - mean) ** 2).sum(0)).treeReduce(np.add) / max(n - 1, 1))
+            scale = np.divide(1.0, spread, out=np.zeros_like(spread), where=spread > 0)
+            penalty = self.getRegParam() * np.append(np.ones(len(mean)), 0.0)
+
+            def evaluate(which: np.ndarray, weights: np.ndarray) -> Evaluated:
+                sent = context.broadcast((which, weights))
+
+                def sums(block: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+                    x = np.column_stack([(block[0] - mean) * scale, np.ones(len(block[1]))])
+                    return hinge_sums(x, block[1], *sent.value)
+
+                found = data.map(sums).treeReduce(np.add, depth) / n
+                sent.unpersist()
+                return found[:, 0] + (penalty * weights**2).sum(1) / 2, found[:, 1:] + penalty * weights
+
+            fitted = minimize_together(evaluate, np.zeros((int(classes), len(mean) + 1)), self.getMaxIter(), self.getTol())
+        finally:
+            data.unpersist()
+        weights = fitted[:, :-1] * scale
+        return LinearClassifier(featuresCol=self.getFeaturesCol(), coefficients=weights.tolist(), intercepts=(fitted[:, -1] - weights @ mean).tolist())
+
+
+class LinearClassifier(Transformer, HasFeaturesCol, HasPredictionCol, DefaultParamsReadable, DefaultParamsWritable):
+    """Predict the class whose linear function is the highest; of equal ones the lowest index."""
+
+    coefficients = Param(Params._dummy(), "coefficients", "weights per class", TypeConverters.toListListFloat)
+    intercepts = Param(Params._dummy(), "intercepts", "intercept per class", TypeConverters.toListFloat)
+
+    @keyword_only
+    def __init__(self, featuresCol: str = "features", predictionCol: str = "prediction", coefficients=None, intercepts=None):
+        super().__init__()
+        self._set(**self._input_kwargs)
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        weights, intercepts = np.array(self.getOrDefault(self.coefficients)), np.array(self.getOrDefault(self.intercepts))
+
+        @F.pandas_udf("double")
+        def highest(x: pd.Series) -> pd.Series:
+            if not len(x):
+                return pd.Series([], dtype=float)
+            return pd.Series((np.stack(x) @ weights.T + intercepts).argmax(1).astype(float))
+
+        return df.withColumn(self.getPredictionCol(), highest(vector_to_array(self.getFeaturesCol())))

@@ -14,7 +14,6 @@ from pyspark import keyword_only
 from pyspark.ml import Estimator, Model, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
-    LinearSVC,
     LogisticRegression,
     MultilayerPerceptronClassifier,
     NaiveBayes,
@@ -29,11 +28,14 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from featsieve.operators.linear_svm import OneVsRestSVM
 from featsieve.operators.prepare import minmax_expr
 
 METHODS = ("nb", "lr", "svm", "rf", "tree", "mlp")
 WITH_PROBABILITY = ("nb", "rf", "tree", "mlp")
 SCALED_METHODS = ("nb", "svm")  # min-max to [0, 25] per split, as the study prepares them
+#: Ten steps that together gain less than this share of the objective end an SVM fit.
+SVM_TOLERANCE = 3e-4
 
 
 def check_method(method: str) -> str:
@@ -78,24 +80,27 @@ class ArrayMinMax(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable,
 
 
 def estimator(method: str, num_features: int, num_classes: int, seed: int = 42,
-              label_col: str = "label_index", features_col: str = "vec",
-              parallelism: int = 8, mlp_hidden: tuple[int, ...] = (8, 4),
-              lr_max_iter: int = 100_000, svm_max_iter: int = 100_000) -> Estimator:
-    """The study's estimator for ``method`` with its configured settings."""
+              label_col: str = "label_index", features_col: str = "vec", parallelism: int = 8,
+              smoothing: float = 1.0, regularization: float = 0.1, elastic_net: float = 0.3,
+              max_iter: int = 100_000, trees: int = 100, depth: int | None = None,
+              mlp_hidden: tuple[int, ...] = (8, 4)) -> Estimator:
+    """The estimator for ``method``; settings that it doesn't have are ignored.
+
+    The defaults are the study's. ``depth`` is 10 for a forest and 5 for a tree unless given.
+    """
     check_method(method)
     common = {"labelCol": label_col, "featuresCol": features_col}
     if method == "nb":
-        return NaiveBayes(modelType="multinomial", smoothing=1.0, **common)
+        return NaiveBayes(modelType="multinomial", smoothing=smoothing, **common)
     if method == "lr":
-        base = LogisticRegression(maxIter=lr_max_iter, regParam=0.1, elasticNetParam=0.3)
+        base = LogisticRegression(maxIter=max_iter, regParam=regularization, elasticNetParam=elastic_net)
         return OneVsRest(classifier=base, parallelism=parallelism, **common)
     if method == "svm":
-        base = LinearSVC(maxIter=svm_max_iter, regParam=0.1)
-        return OneVsRest(classifier=base, parallelism=parallelism, **common)
+        return OneVsRestSVM(maxIter=max_iter, regParam=regularization, tol=SVM_TOLERANCE, **common)
     if method == "rf":
-        return RandomForestClassifier(numTrees=100, maxDepth=10, subsamplingRate=1.0, seed=seed, **common)
+        return RandomForestClassifier(numTrees=trees, maxDepth=depth or 10, subsamplingRate=1.0, seed=seed, **common)
     if method == "tree":
-        return DecisionTreeClassifier(impurity="gini", maxDepth=5, maxBins=32, seed=seed, **common)
+        return DecisionTreeClassifier(impurity="gini", maxDepth=depth or 5, maxBins=32, seed=seed, **common)
     layers = [num_features, *[max(1, int(h)) for h in mlp_hidden], max(1, num_classes)]
     return MultilayerPerceptronClassifier(layers=layers, maxIter=100, blockSize=128, seed=seed, **common)
 
