@@ -1,6 +1,6 @@
 """Classifiers and the pipeline stages that make a fitted model reusable on new tables.
 
-The six methods of the study are MLlib estimators with the study's settings.  A saved model
+The six methods of the study are MLlib estimators, but for the linear SVM, which fits all classes together.  A saved model
 is a ``PipelineModel`` holding the label index, the feature scaling and the classifier, so a
 reloaded model scores raw feature rows (with or without a label) exactly like the original.
 The two stages MLlib lacks for array columns (min-max with fitted ranges, array to vector)
@@ -11,7 +11,7 @@ are small ``Transformer`` classes whose state lives in ``Param``s, so the standa
 from __future__ import annotations
 
 from pyspark import keyword_only
-from pyspark.ml import Estimator, Model, Pipeline, PipelineModel, Transformer
+from pyspark.ml import Estimator, Model, PipelineModel, Transformer
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     LogisticRegression,
@@ -144,7 +144,3 @@ def score(model: Transformer, df: DataFrame, with_probability: bool) -> DataFram
     if with_probability and "probability" in out.columns:
         out = out.withColumn("probability", vector_to_array("probability"))
     return out
-
-
-def fit_pipeline(stages: list, train: DataFrame) -> PipelineModel:
-    return Pipeline(stages=stages).fit(train)
