@@ -2,18 +2,20 @@
 
 A template (wrapper) is a regular expression without alternatives over a page's elements. It
 starts as one page and is aligned with the next ones of its host: an element that some pages lack
-becomes optional, neighbours of the same kind become a repeated group, and text that differs
-becomes a slot. Text that stays fixed over many pages belongs to the template. The main text is
-what fills the slots of the article region.
+becomes optional, neighbours of the same kind become a repeated group, and text is a slot. A text
+that most pages of the host have in the same place is fixed and belongs to the template, also
+inside the article. The main text is what fills the slots, without elements that are set apart.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from operator import add
 
 import pandas as pd
 import pyarrow as pa
@@ -38,24 +40,33 @@ APART_WORDS = set("ad ads advert adverts advertisement advertising banner breadc
 REGION_TAGS = {"article", "main"}
 
 TEXT = "#"
-#: A text is part of the template when at least this many pages of a host have it in that place.
-FIXED_PAGES = 10
+#: Below this many pages, more fixed than other text on a page, and more than so many characters,
+#: comes from copies of one article and not from a template.
+SURE_PAGES = 10
+LONG_TEXT = 1000
 LONGEST_LIST = 200
 SMALL_TABLE = 64 << 20
 
 
 @lru_cache(maxsize=50_000)
 def kind_of(tag: str, attributes: str) -> str:
-    """An element's name with the words of its class, id and role, without numbers."""
-    words = {w for m in NAMES.finditer(attributes) for w in re.split(r"[^a-z]+", (m[2] or m[3] or m[4] or "").lower()) if w} if attributes else ()
-    return " ".join([tag, *sorted(words)])
+    """An element's name with the words of its class, id and role, without numbers.
+
+    Where some of them mark what is not the article, only those count: others, such as the name
+    of a comment's author, differ from page to page.
+    """
+    words = {w for m in NAMES.finditer(attributes) for w in re.split(r"[^a-z]+", (m[2] or m[3] or m[4] or "").lower()) if w} if attributes else set()
+    return " ".join([tag, *sorted(words & APART_WORDS or words)])
 
 
 @lru_cache(maxsize=50_000)
-def is_apart(kind: str, inside: bool) -> bool:
-    """Whether an element is not part of an article; a header inside an article is its heading."""
+def is_apart(kind: str, inside: bool, recurs: bool) -> bool:
+    """Whether an element is not part of an article; a header inside an article is its heading.
+
+    A word alone says so only of an element that recurs on the pages of its host.
+    """
     tag, *words = kind.split(" ")
-    return tag in APART_TAGS or tag == "header" and not inside or not APART_WORDS.isdisjoint(words)
+    return tag in APART_TAGS or tag == "header" and not inside or recurs and not APART_WORDS.isdisjoint(words)
 
 
 def parse(page: str) -> list:
@@ -95,37 +106,31 @@ def parse(page: str) -> list:
     return root
 
 
-# A template item: [kind, may be missing, may repeat, items inside]. For a text the last place
-# holds the fixed text, or None for a slot.
+# A template item: [kind, pages that have it, may repeat, items inside]. It may be missing when it
+# has fewer pages than the template. A text is a slot; fixed texts are kept beside the items.
 
 
 def folded(items: list) -> list:
-    """Neighbours of one kind as one repeated group."""
+    """Neighbours of one kind, all on the same pages, as one repeated group."""
     out: list = []
     for item in items:
         if out and out[-1][0] == item[0]:
-            out[-1] = [item[0], out[-1][1] and item[1], True, joined_inside(out[-1], item)]
+            out[-1] = [item[0], max(out[-1][1], item[1]), True, align(out[-1][3], item[3], max)]
         else:
             out.append(item)
     return out
 
 
-def joined_inside(a: list, b: list):
-    if a[0] == TEXT:
-        return a[3] if a[3] == b[3] else None
-    return align(a[3], b[3])
-
-
 def as_template(node: list) -> list:
-    return folded([[TEXT, False, False, c] if isinstance(c, str) else [c[0], False, False, as_template(c)] for c in node[1]])
+    return folded([[TEXT, 1, False, []] if isinstance(c, str) else [c[0], 1, False, as_template(c)] for c in node[1]])
 
 
-def align(a: list, b: list) -> list:
+def align(a: list, b: list, pages: Callable[[int, int], int] = add) -> list:
     """The template of two item lists: what both have in the same order, the rest optional."""
-    if a == b:
-        return a
+    if not a or not b:
+        return a or b
     if [x[0] for x in a] == [x[0] for x in b]:
-        return [[x[0], x[1] or y[1], x[2] or y[2], joined_inside(x, y)] for x, y in zip(a, b)]
+        return [[x[0], pages(x[1], y[1]), x[2] or y[2], align(x[3], y[3], pages)] for x, y in zip(a, b)]
     common = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
     for i in range(len(a) - 1, -1, -1):
         for j in range(len(b) - 1, -1, -1):
@@ -133,70 +138,110 @@ def align(a: list, b: list) -> list:
     out, i, j = [], 0, 0
     while i < len(a) or j < len(b):
         if i < len(a) and j < len(b) and a[i][0] == b[j][0]:
-            out.append([a[i][0], a[i][1] or b[j][1], a[i][2] or b[j][2], joined_inside(a[i], b[j])])
+            out.append([a[i][0], pages(a[i][1], b[j][1]), a[i][2] or b[j][2], align(a[i][3], b[j][3], pages)])
             i, j = i + 1, j + 1
         elif j == len(b) or i < len(a) and common[i + 1][j] >= common[i][j + 1]:
-            out.append([a[i][0], True, *a[i][2:]])
+            out.append(a[i])
             i += 1
         else:
-            out.append([b[j][0], True, *b[j][2:]])
+            out.append(b[j])
             j += 1
     out = folded(out)
     if len(out) > LONGEST_LIST:  # no common order: each kind may come anywhere
-        out = folded(sorted(([k, True, True, inside] for k, _, _, inside in out), key=lambda x: x[0]))
+        out = folded(sorted(([k, n, True, inside] for k, n, _, inside in out), key=lambda x: x[0]))
     return out
 
 
-def main_text(page: str, template: list, pages: int) -> str:
+def place_in(place: str, kind: str) -> str:
+    """Place of an element's texts: the names of the elements around them."""
+    return f"{place}/{kind.split(' ')[0]}"
+
+
+def text_key(place: str, text: str) -> int:
+    return int.from_bytes(hashlib.blake2b(f"{place} {text}".encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+
+
+def text_keys(node: list, place: str = "") -> set[int]:
+    """Keys of a page's texts, each with its place."""
+    own = {text_key(place, c) for c in node[1] if isinstance(c, str)}
+    return own.union(*(text_keys(c, place_in(place, c[0])) for c in node[1] if not isinstance(c, str)))
+
+
+def by_kind(items: list) -> dict[str, tuple[int, dict]]:
+    """Pages and inner items of every kind of element in a template."""
+    found: dict[str, tuple[int, list]] = {}
+    for kind, pages, _, inside in items:
+        most, known = found.get(kind, (0, []))
+        found[kind] = max(most, pages), known + inside
+    return {kind: (pages, by_kind(inside)) for kind, (pages, inside) in found.items()}
+
+
+def main_text(page: str, template: dict, fixed: frozenset[int], pages: int) -> str:
     """The article's blocks in page order, joined by two line feeds.
 
-    Where a page has an article or main element with text, that is the region. Elsewhere all
-    text counts that is neither set apart by its element nor fixed in the template.
+    These are all texts in slots that are not set apart by their element. One page alone shows no
+    slots, nor do copies of one article: there, an article or main element with text is the region,
+    and elsewhere all text counts that is not set apart.
     """
-    region, rest = [], []
+    blocks: list[tuple[str, bool, bool]] = []
 
-    def walk(node: list, items: list, inside: bool) -> None:
-        known = {x[0]: x for x in items}
+    def walk(node: list, known: dict, place: str, inside: bool) -> None:
         for child in node[1]:
             if isinstance(child, str):
-                if inside:
-                    region.append(child)
-                elif pages < FIXED_PAGES or TEXT not in known or known[TEXT][3] != child:
-                    rest.append(child)
-            elif not is_apart(child[0], inside):
-                walk(child, known[child[0]][3] if child[0] in known else [], inside or child[0].split(" ")[0] in REGION_TAGS)
+                blocks.append((child, inside, text_key(place, child) in fixed))
+                continue
+            seen, items = known.get(child[0], (0, {}))
+            if not is_apart(child[0], inside, pages < 2 or seen > 1):
+                walk(child, items, place_in(place, child[0]), inside or child[0].split(" ")[0] in REGION_TAGS)
 
-    walk(parse(page), template, False)
-    return "\n\n".join(region or rest)
+    walk(parse(page), template, "", False)
+    slots = [text for text, _, framing in blocks if not framing]
+    frame = sum(len(text) for text, _, framing in blocks if framing)
+    copied = pages < SURE_PAGES and frame > max(LONG_TEXT, sum(map(len, slots)))
+    if pages < 2 or copied or not slots:
+        slots = [text for text, inside, _ in blocks if inside] or [text for text, _, _ in blocks]
+    return "\n\n".join(slots)
 
 
 def infer_templates(pages: DataFrame) -> DataFrame:
-    """host, template (JSON) and number of pages, from the columns host and html of all pages.
+    """host, template (JSON), number of differing pages and keys of the fixed texts, from the
+    columns host and html of all pages.
 
     Every task aligns its own pages first. What the tasks found is merged in two steps, so a host
     that holds a third of all pages brings no more than a few templates to its last step.
     """
 
+    def start():
+        def read(hosts: list, ids: list, texts: list) -> dict:
+            roots = [parse(t) for t in texts]
+            return {"host": hosts, "page": ids, "template": [json.dumps(as_template(r)) for r in roots], "texts": [list(text_keys(r)) for r in roots]}
+
+        return read
+
     def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[str, list] = {}
         for batch in batches:
-            for host, page in zip(batch.column(0), batch.column(1)):
-                host, own = host.as_py(), as_template(parse(page.as_py()))
-                known = found.get(host)
-                found[host] = [align(known[0], own), known[1] + 1] if known else [own, 1]
+            for host, own in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                known = found.get(host, [[], 0])
+                found[host] = [align(known[0], json.loads(own)), known[1] + 1]
         yield pa.RecordBatch.from_pydict({"host": pa.array(list(found), pa.string()), "template": pa.array([json.dumps(t) for t, _ in found.values()], pa.string()), "pages": pa.array([n for _, n in found.values()], pa.int64())})
 
     def merged(group: pd.DataFrame) -> pd.DataFrame:
-        templates = sorted(group["template"].unique())
-        out = json.loads(templates[0])
-        for t in templates[1:]:
+        out: list = []
+        for t in sorted(group["template"]):
             out = align(out, json.loads(t))
         return pd.DataFrame({"host": [group["host"].iloc[0]], "template": [json.dumps(out)], "pages": [group["pages"].sum()]})
 
+    read = map_slices(pages.select("host", F.xxhash64("html"), "html"), "host string, page long, template string, texts array<long>", start)
+    differing = read.where(F.size("texts") > 0).dropDuplicates(["host", "page"]).checkpoint()
     schema = "host string, template string, pages long"
-    first = pages.select("host", "html").mapInArrow(of_partition, schema)
+    first = differing.select("host", "template").mapInArrow(of_partition, schema)
     second = first.groupBy("host", F.pmod(F.xxhash64("template"), F.lit(32))).applyInPandas(merged, schema)
-    return second.groupBy("host").applyInPandas(merged, schema)
+    templates = second.groupBy("host").applyInPandas(merged, schema)
+
+    known = differing.select("host", F.explode("texts").alias("text")).groupBy("host", "text").agg(F.count("*").alias("n")).where("n > 1")
+    fixed = known.join(differing.groupBy("host").agg(F.count("*").alias("pages")), "host").where("2 * n > pages")
+    return templates.join(fixed.groupBy("host").agg(F.collect_list("text").alias("fixed")), "host", "left")
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -207,16 +252,16 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url_col), r"^(?:[a-zA-Z][\w+.-]*:)?//([^/?#]*)", 1)), F.lit(""))
     pages = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), F.coalesce(html_col, F.lit("")).alias("html"), host.alias("host"))
     templates = infer_templates(pages).checkpoint()
-    small = (templates.agg(F.sum(F.octet_length("template") + F.octet_length("host"))).first()[0] or 0) <= SMALL_TABLE
+    small = (templates.agg(F.sum(F.octet_length("template") + F.octet_length("host") + 8 * F.greatest(F.size("fixed"), F.lit(0)))).first()[0] or 0) <= SMALL_TABLE
 
     def start():
         @lru_cache(maxsize=1000)
-        def read(template: str) -> list:
-            return json.loads(template)
+        def read(template: str, fixed: tuple[int, ...]) -> tuple[dict, frozenset[int]]:
+            return by_kind(json.loads(template)), frozenset(fixed)
 
-        return lambda ids, urls, texts, templates, counts: {"page_id": ids, "url": urls, "text": [main_text(p, read(t), n) for p, t, n in zip(texts, templates, counts)]}
+        return lambda ids, urls, texts, templates, fixed, counts: {"page_id": ids, "url": urls, "text": [main_text(p, *read(t or "[]", tuple(f or ())), n or 0) for p, t, f, n in zip(texts, templates, fixed, counts)]}
 
-    joined = pages.join(F.broadcast(templates) if small else templates, "host").select("page_id", "url", "html", "template", "pages")
+    joined = pages.join(F.broadcast(templates) if small else templates, "host", "left").select("page_id", "url", "html", "template", "fixed", "pages")
     return map_slices(joined, "page_id long, url string, text string", start)
 
 

@@ -167,16 +167,28 @@ def test_best_path_equals_plain_dynamic_programming():
 def test_main_text_leaves_out_what_is_not_the_article(spark):
     def page(i: int, region: str) -> str:
         return (f"<html><head><title>T{i}</title><style>p{{}}</style></head><body><nav><a href='/'>Menu</a></nav><div class='cookie-notice'>Accept</div>"
-                f"<{region}><h1>Title &amp; {i}</h1><p>One <b>two</b>\n three {i}<p>Four<br>five<script>x='</p>'</script></{region}>"
+                f"<{region}><h1>Title &amp; {i}</h1><p>One <b>two</b>\n three {i}<p>Four<br>five {i}<script>x='</p>'</script></{region}>"
                 f"<div class=comments><p>Reader {i}</p></div><p>All rights kept</p><form><p>Mail</p></form><footer>End</footer>")
     rows = [(i, "http://a.test/x", page(i, "article")) for i in range(12)] + [(i, "http://b.test/", page(i, "div")) for i in range(20, 32)]
     rows += [(50, None, None), (51, "http://a.test/y", ""), (52, "bad url", "plain & text")]
     got = {r.page_id: r.text for r in wrappers.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(4)).collect()}
     for i in [*range(12), *range(20, 32)]:
-        assert got[i] == f"Title & {i}\n\nOne two three {i}\n\nFour five" + ("\n\nAll rights kept" if i >= 20 else "") or i >= 20 and got[i].startswith(f"Title & {i}\n\nOne two")
+        assert got[i] == f"Title & {i}\n\nOne two three {i}\n\nFour five {i}"
     assert (got[50], got[51], got[52]) == ("", "", "plain & text")
 
 
+def test_main_text_fills_the_slots_of_the_host_template(spark):
+    def page(i: int) -> str:
+        return f"<body><div class=ad>Buy {i}</div><p>Lead {i}</p><article><h1>Title {i}</h1><p>Text {i}</p><p>More on our site</p></article><div>End {i}</div><div>All rights kept</div>"
+    long = "".join(f"<p>{k} {'word ' * 60}</p>" for k in range(9))
+    rows = [(i, "http://two.test/", page(i)) for i in (1, 2)] + [(i, "http://same.test/", page(3)) for i in (3, 4)]
+    rows += [(i, "http://versions.test/", f"<article><h1>Version {i}</h1>{long}</article>") for i in (5, 6)]
+    got = {r.page_id: r.text for r in wrappers.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(4)).collect()}
+    assert all(got[i] == f"Lead {i}\n\nTitle {i}\n\nText {i}\n\nEnd {i}" for i in (1, 2))
+    assert got[3] == got[4] == "Title 3\n\nText 3\n\nMore on our site"
+    assert all(got[i].startswith(f"Version {i}\n\n0 word") and got[i].count("\n\n") == 9 for i in (5, 6))
+
+
 def test_nearest_codes_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     codes = np.concatenate([rng.integers(-(1 << 62), 1 << 62, 300), np.full(100, 7)])
