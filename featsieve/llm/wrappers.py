@@ -36,8 +36,11 @@ CLOSES |= dict.fromkeys("address article aside blockquote div dl fieldset footer
 
 #: Elements, and words in class, id or role, that mark what is not the article.
 APART_TAGS = set("aside button dialog footer form head menu nav select".split())
+SIDE_TAGS = {"aside", "dialog", "footer", "nav"}
 APART_WORDS = set("ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies disqus footer form masthead menu nav navbar navigation newsletter notice popup promo related replies reply respond search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
 REGION_TAGS = {"article", "main"}
+#: Elements whose class tells about the page or the article as a whole, not about their own part.
+WHOLE_TAGS = {"html", "body"} | REGION_TAGS
 
 TEXT = "#"
 #: Below this many pages, more fixed than other text on a page, and more than so many characters,
@@ -55,6 +58,8 @@ def kind_of(tag: str, attributes: str) -> str:
     Where some of them mark what is not the article, only those count: others, such as the name
     of a comment's author, differ from page to page.
     """
+    if tag in WHOLE_TAGS:
+        return tag
     words = {w for m in NAMES.finditer(attributes) for w in re.split(r"[^a-z]+", (m[2] or m[3] or m[4] or "").lower()) if w} if attributes else set()
     return " ".join([tag, *sorted(words & APART_WORDS or words)])
 
@@ -176,6 +181,40 @@ def by_kind(items: list) -> dict[str, tuple[int, dict]]:
     return {kind: (pages, by_kind(inside)) for kind, (pages, inside) in found.items()}
 
 
+def length(node: list) -> int:
+    return sum(len(c) if isinstance(c, str) else length(c) for c in node[1])
+
+
+def around_article(root: list) -> set[int]:
+    """Ids of the elements that hold the article, which no tag or word sets apart.
+
+    The article is what the first h1 heads, and the longest article or main element with others
+    of at least half its text. A comment can be an article element too: beside an h1 elsewhere,
+    such an element needs half of the page's text. A header around the h1 may be the site's own.
+    """
+    regions: list[tuple[int, list, tuple]] = []
+    heading: list[tuple] = []
+
+    def look(node: list, around: tuple) -> None:
+        for child in node[1]:
+            if isinstance(child, str):
+                continue
+            tag = child[0].split(" ")[0]
+            if tag in REGION_TAGS:
+                regions.append((length(child), child, around))
+            elif tag == "h1":
+                names = [n[0].split(" ")[0] for n in around]
+                if not heading and SIDE_TAGS.isdisjoint(names):
+                    heading.append(around[: names.index("header")] if "header" in names else around)
+            look(child, (*around, child))
+
+    look(root, ())
+    headed = {id(e) for around in heading for e in around}
+    least = max([1, *(n for n, _, _ in regions)]) / 2
+    page = length(root) / 2 if heading else 0
+    return headed.union(*({id(e) for e in around} for n, region, around in regions if n >= least and (n >= page or id(region) in headed)))
+
+
 def main_text(page: str, template: dict, fixed: frozenset[int], pages: int) -> str:
     """The article's blocks in page order, joined by two line feeds.
 
@@ -191,10 +230,12 @@ def main_text(page: str, template: dict, fixed: frozenset[int], pages: int) -> s
                 blocks.append((child, inside, text_key(place, child) in fixed))
                 continue
             seen, items = known.get(child[0], (0, {}))
-            if not is_apart(child[0], inside, pages < 2 or seen > 1):
+            if id(child) in holders or not is_apart(child[0], inside, pages < 2 or seen > 1):
                 walk(child, items, place_in(place, child[0]), inside or child[0].split(" ")[0] in REGION_TAGS)
 
-    walk(parse(page), template, "", False)
+    root = parse(page)
+    holders = around_article(root)
+    walk(root, template, "", False)
     slots = [text for text, _, framing in blocks if not framing]
     frame = sum(len(text) for text, _, framing in blocks if framing)
     copied = pages < SURE_PAGES and frame > max(LONG_TEXT, sum(map(len, slots)))

@@ -189,6 +189,17 @@ def test_main_text_fills_the_slots_of_the_host_template(spark):
     assert all(got[i].startswith(f"Version {i}\n\n0 word") and got[i].count("\n\n") == 9 for i in (5, 6))
 
 
+def test_class_words_do_not_set_the_article_apart(spark):
+    def page(i: int, before: str, after: str) -> str:
+        return f"<html class=no-banner><body class='has-sidebar'><div class=ad>Buy {i}</div>{before}<h1>Title {i}</h1><p>Text {i}</p>{after}<div class=comments><article class=comment>Hi {i}</article></div></body></html>"
+    kinds = [("<article class='post no-comments'>", "</article>"), ("<div class='with-sidebar'><main role=main class=search>", "</main></div>"), ("<form id=form><article>", "</article></form>"), ("<div class='post no-comments'>", "</div>")]
+    rows = [(10 * k + i, f"http://{k}{i * single}.test/", page(i, *kind)) for single in (0, 1) for k, kind in enumerate(kinds, 4 * single) for i in (1, 2)]
+    rows += [(100 + i, "http://once.test/", f"<div>Text {i}</div>" + "<div class=notice>Only here</div>" * (i == 1)) for i in (1, 2)]
+    got = {r.page_id: r.text for r in wrappers.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(4)).collect()}
+    assert {i: t for i, t in got.items() if i < 100} == {i: f"Title {i % 10}\n\nText {i % 10}" for i in got if i < 100}
+    assert (got[101], got[102]) == ("Text 1\n\nOnly here", "Text 2")
+
+
 def test_nearest_codes_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     codes = np.concatenate([rng.integers(-(1 << 62), 1 << 62, 300), np.full(100, 7)])
