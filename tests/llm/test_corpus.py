@@ -212,6 +212,19 @@ def test_nearest_codes_equal_brute_force(spark):
         assert rows.id.tolist() == best.tolist() and rows.distance.tolist() == distance[best].tolist()
 
 
+def test_codes_cover_all_places_of_wide_vectors(spark):
+    signs = np.random.default_rng(3).choice([-1.0, 1.0], (200, 100))
+    signs[:, :64] = 1.0
+    table = spark.createDataFrame([*((i, v.tolist()) for i, v in enumerate(signs)), (900, None)], "id long, vector array<double>")
+    table = table.select("id", code_search.sign_code(code_search.F.col("vector")).alias("code"))
+    got = code_search.nearest(table, table.where("id % 50 = 0"), k=5, block_codes=60).toPandas()
+    assert set(got.query_id) == {0, 50, 100, 150}
+    for q, rows in got.sort_values("rank").groupby("query_id"):
+        distance = (signs != signs[q]).sum(1)
+        best = np.lexsort((np.arange(200), distance))[:5]
+        assert rows.id.tolist() == best.tolist() and rows.distance.tolist() == distance[best].tolist()
+
+
 def test_text_digest_lowers_ascii_only(spark):
     got = exact_dedup.duplicate_groups(spark.createDataFrame([(1, "ÀB"), (2, "Àb"), (3, "àb")], "doc_id long, text string"), carry={"digest": exact_dedup.F.sha2("text", 256)}).collect()
     assert {r.doc_id: (r.keep_id, r.digest) for r in got} == {1: (2, hashlib.sha256("Àb".encode()).hexdigest()), 2: (2, hashlib.sha256("Àb".encode()).hexdigest()), 3: (3, hashlib.sha256("àb".encode()).hexdigest())}
