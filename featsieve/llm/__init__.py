@@ -13,4 +13,5 @@ DataFrame out) and one job of ``(spark, data_dir)`` that applies it to a whole t
 - ``sharding``: shards that all carry the source mixture of the corpus
 - ``packing``: token sequences filled under several limits at once
 - ``language``: language of documents, also of mixed-language ones
+- ``rank_merging``: byte-level BPE by merge ranks, also for very long words
 """
