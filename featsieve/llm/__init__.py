@@ -15,4 +15,5 @@ DataFrame out) and one job of ``(spark, data_dir)`` that applies it to a whole t
 - ``language``: language of documents, also of mixed-language ones
 - ``rank_merging``: byte-level BPE by merge ranks, also for very long words
 - ``hard_negatives``: rows of another label that score nearly as high as a positive
+- ``alignment``: which tokens of two tokenizers cover the same text
 """

@@ -18,14 +18,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
-    """Content of a tokenizer definition, read on the driver and shipped to the executors.
+    """Content of a tokenizer definition in text form; see ``tokenizer_content``."""
+    return tokenizer_content(name, folder).decode()
+
+
+def tokenizer_content(name: str, folder: str | None = None) -> bytes:
+    """Content of a tokenizer's file, read on the driver and shipped to the executors.
 
     The folder defaults to the environment variable ``TOKENIZER_DIR``.
     """
     folder = folder or os.environ.get("TOKENIZER_DIR")
     if not folder:
         raise ValueError("name the folder of the tokenizer files or set TOKENIZER_DIR")
-    with open(os.path.join(folder, name), encoding="utf-8") as f:
+    with open(os.path.join(folder, name), "rb") as f:
         return f.read()
 
 
