@@ -14,6 +14,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -68,7 +69,8 @@ class Aligner(dict):
     def look_up(self, words: list[str]) -> None:
         """Align the words, which are taken with a space before them."""
         ids = [encode(words) for encode in self.encoders]
-        same = [all(b"".join([side[i] for i in own]) == b" " + w.encode() for side, own in zip(self.tokens, pair)) for w, *pair in zip(words, *ids)]
+        bytes_a, bytes_b = (side.__getitem__ for side in self.tokens)
+        same = [b"".join(map(bytes_a, a)) == b"".join(map(bytes_b, b)) == b" " + w.encode() for w, a, b in zip(words, *ids)]
         self.update((w, None) for w, ok in zip(words, same) if not ok)
         words = [w for w, ok in zip(words, same) if ok]
         if words:
@@ -77,7 +79,7 @@ class Aligner(dict):
     def aligned(self, ids_a: list[list[int]], ids_b: list[list[int]]) -> list[tuple]:
         """All words at once: their bytes lie in one row, so the matrices have a block for each word."""
         counts = [np.array([len(x) for x in side]) for side in (ids_a, ids_b)]
-        a, b = (np.concatenate([np.array(x, np.int64) for x in side]) for side in (ids_a, ids_b))
+        a, b = (np.fromiter(chain.from_iterable(side), np.int64) for side in (ids_a, ids_b))
         incidence = []
         for side, sizes in zip((a, b), self.sizes):
             ends = np.append(0, np.cumsum(sizes[side]))
