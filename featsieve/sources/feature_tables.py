@@ -12,10 +12,13 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from featsieve.session import cut_lineage, max_broadcast_rows
+
 FEATURE_PATTERN = re.compile(r"^[fw](\d{3})$")
 
 
@@ -57,13 +60,9 @@ def feature_columns(df: DataFrame) -> list[str]:
     return sorted(found, key=lambda c: int(FEATURE_PATTERN.match(c).group(1)))
 
 
-def read_table(spark: SparkSession, path: str, layout: TableLayout = IMAGE_FEATURES,
-               fmt: str = "parquet") -> DataFrame:
+def read_table(spark: SparkSession, path: str, layout: TableLayout = IMAGE_FEATURES) -> DataFrame:
     """Read a raw feature table with an explicit schema; columns are matched by name."""
-    reader = spark.read.schema(layout.schema())
-    if fmt == "csv":
-        return reader.option("header", True).csv(path)
-    return reader.format(fmt).load(path)
+    return spark.read.schema(layout.schema()).parquet(path)
 
 
 def pack_features(layout: TableLayout) -> Column:
@@ -79,13 +78,26 @@ def _any_null(col: Column) -> Column:
 def packed(df: DataFrame, layout: TableLayout = IMAGE_FEATURES) -> DataFrame:
     """Raw table to ``(id, label, features)``, one row per distinct id.
 
-    Rows repeated with the same id are identical copies (an export block appended twice),
-    so one hash shuffle on the id removes them.  The columns are packed into the array
-    first, so the dedupe aggregates two values per row instead of one per feature.
+    Rows repeated with the same id are identical copies (an export block appended twice). Rows of
+    Parquet files are told apart by their place there, so only ids and places are shuffled to find
+    the repeats; the features stay where they are read. Other tables are shuffled by their id.
     """
-    return (df.select(F.col(layout.id_col), F.col(layout.label_col).alias("label"),
-                      pack_features(layout).alias("features"))
-              .dropDuplicates([layout.id_col]))
+    columns = [F.col(layout.id_col), F.col(layout.label_col).alias("label"), pack_features(layout).alias("features")]
+    place = F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("place")
+    try:
+        placed = df.select(*columns, place)
+    except AnalysisException:  # no place is known
+        return df.select(*columns).dropDuplicates([layout.id_col])
+    repeats = (df.select(F.col(layout.id_col).alias("repeated_id"), place).groupBy("repeated_id")
+               .agg(F.min("place").alias("kept"), F.count("*").alias("n")).where("n > 1").drop("n"))
+    repeats = cut_lineage(repeats)
+    found = repeats.count()
+    if not found:
+        return placed.drop("place")
+    if found <= max_broadcast_rows(df.sparkSession):
+        repeats = F.broadcast(repeats)
+    return (placed.join(repeats, F.col(layout.id_col).eqNullSafe(F.col("repeated_id")), "left")
+            .where("kept IS NULL OR kept = place").select(layout.id_col, "label", "features"))
 
 
 @dataclass
@@ -158,10 +170,9 @@ def checked(train: DataFrame, test: DataFrame, layout: TableLayout) -> FeatureTa
 
 
 def load(spark: SparkSession, train_path: str, test_path: str,
-         layout: TableLayout = IMAGE_FEATURES, fmt: str = "parquet") -> FeatureTables:
+         layout: TableLayout = IMAGE_FEATURES) -> FeatureTables:
     """Read a train/test pair by path with explicit schemas, then :func:`validate` it."""
-    return validate(read_table(spark, train_path, layout, fmt),
-                    read_table(spark, test_path, layout, fmt), layout)
+    return validate(read_table(spark, train_path, layout), read_table(spark, test_path, layout), layout)
 
 
 def load_dir(spark: SparkSession, data_dir: str) -> FeatureTables:
