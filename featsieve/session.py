@@ -64,5 +64,4 @@ def persist(df: DataFrame) -> DataFrame:
 
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint into the shared checkpoint folder, for long iterative lineages."""
-    work_dir(df.sparkSession)  # a single machine without a checkpoint folder gets one
     return df.checkpoint(eager=True)

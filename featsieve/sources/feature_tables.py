@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from featsieve.session import cut_lineage, max_broadcast_rows
+from featsieve.session import max_broadcast_rows, persist
 
 FEATURE_PATTERN = re.compile(r"^[fw](\d{3})$")
 
@@ -90,7 +90,7 @@ def packed(df: DataFrame, layout: TableLayout = IMAGE_FEATURES) -> DataFrame:
         return df.select(*columns).dropDuplicates([layout.id_col])
     repeats = (df.select(F.col(layout.id_col).alias("repeated_id"), place).groupBy("repeated_id")
                .agg(F.min("place").alias("kept"), F.count("*").alias("n")).where("n > 1").drop("n"))
-    repeats = cut_lineage(repeats)
+    repeats = persist(repeats)
     found = repeats.count()
     if not found:
         return placed.drop("place")
