@@ -1,4 +1,4 @@
-"""ReliefF feature weights, continuous or discrete, as blocked Spark passes.
+"""ReliefF feature weights, continuous or discrete, by an exact nearest-neighbour join.
 
 For every anchor row a (here: rows whose id is 1 modulo 10) take its K nearest rows of its
 own class (hits, itself excluded) and of every other class (misses); distance is the sum of
@@ -11,14 +11,15 @@ per-feature differences, rounded to 9 decimals, ties to the lower id.  Then::
 ``diff`` is ``|a_j - b_j| / range_j`` (0 for a constant feature) on continuous data, and
 ``a_j != b_j`` on binned data.
 
-The search is quadratic by definition.  It runs in anchor blocks whose size is chosen so that
-the neighbour list of one block (anchors x classes x K) stays under a fixed pair budget; only
-the block's anchor vectors are broadcast.  Per block:
+The search is quadratic by definition.  Rows are dealt into blocks by class, anchors into blocks
+of their own, and each task compares one block with one other.  Within a task, distances to a few
+pivot rows bound the distance of an anchor and a row from below (triangle inequality), so only
+rows that can still be among the K nearest are compared in full.
 
-1. every partition finds its own best K candidates per (anchor, class) in Arrow batches;
-2. a window over (anchor, class) keeps the global best K (at most K x partitions rows per group);
-3. the block's weighted neighbour list is broadcast and every partition adds the weighted
-   differences of the rows it holds; Spark sums the partial weight vectors.
+A class that lies in one block is settled there: the task adds up its weighted differences, and
+only one vector of sums leaves it.  A larger class is cut into several blocks, whose best
+candidates are merged by a window and joined with their vectors.  Neither anchors nor neighbours
+pass through the driver.
 """
 
 from __future__ import annotations
@@ -32,177 +33,185 @@ from pyspark.sql import functions as F
 
 from featsieve.functions.arrays import lit_doubles
 from featsieve.operators.prepare import feature_ranges
+from featsieve.session import max_broadcast_rows, persist
 
-NEIGHBOUR_SCHEMA = "anchor_id long, cand_id long, cand_class double, dist double"
-
-
-def _matrix(series: pd.Series, width: int) -> np.ndarray:
-    if len(series) == 0:
-        return np.zeros((0, width))
-    return np.stack(series.to_numpy()).astype(np.float64)
-
-
-def _distances(z: np.ndarray, a: np.ndarray, discrete: bool, block: int = 128) -> np.ndarray:
-    out = np.empty((z.shape[0], a.shape[0]))
-    for s in range(0, a.shape[0], block):
-        part = a[s:s + block]
-        if discrete:
-            out[:, s:s + block] = (z[:, None, :] != part[None, :, :]).sum(axis=2)
-        else:
-            out[:, s:s + block] = np.abs(z[:, None, :] - part[None, :, :]).sum(axis=2)
-    return np.round(out, 9)
-
-
-def _merge_best(best: tuple[np.ndarray, np.ndarray] | None, d: np.ndarray, ids: np.ndarray,
-                k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keep, per anchor column, the k smallest (distance, id) among the running best and a chunk."""
-    chunk_i = np.broadcast_to(ids[:, None], d.shape)
-    if best is not None:
-        d = np.vstack([best[0], d])
-        chunk_i = np.vstack([best[1], chunk_i])
-    rows, cols = d.shape
-    col = np.broadcast_to(np.arange(cols)[None, :], d.shape).ravel()
-    order = np.lexsort((chunk_i.ravel(), d.ravel(), col))  # by column, then distance, then id
-    rank = np.empty(len(order), dtype=np.int64)
-    counts = np.bincount(col, minlength=cols)
-    starts = np.concatenate([[0], np.cumsum(counts)[:-1]])
-    rank[order] = np.arange(len(order)) - np.repeat(starts, counts)
-    keep = min(k, rows)
-    out_d = np.full((keep, cols), np.inf)
-    out_i = np.zeros((keep, cols), dtype=np.int64)
-    sel = rank.reshape(rows, cols) < keep
-    r_idx = rank.reshape(rows, cols)[sel]
-    c_idx = np.broadcast_to(np.arange(cols)[None, :], (rows, cols))[sel]
-    out_d[r_idx, c_idx] = d[sel]
-    out_i[r_idx, c_idx] = chunk_i[sel]
-    return out_d, out_i
-
-
-def _nearest_fn(anchor_b, k: int, width: int, discrete: bool, rows_per_chunk: int = 256):
-    """Per partition: best k candidates per (anchor, class), streaming over Arrow batches.
-
-    Memory holds one batch plus ``classes x k x anchors`` running bests, never the partition.
+PIVOTS = 8
+ANCHORS_AT_ONCE = 128
+#: Differences held at once when vectors are compared.
+CELLS_AT_ONCE = 1 << 22
+FOUND = "anchor_id long, anchor_class double, cand_class double, cand_id long, dist double, sums array<double>"
+
+
+def deal_classes(sizes: dict[float, int], block_rows: int) -> tuple[dict[float, tuple[int, int]], int]:
+    """First block and number of blocks of every class, and the number of all blocks.
+
+    Small classes share a block and are never cut; one with more than ``block_rows`` rows has
+    blocks of its own.
     """
-    def run(batches):
-        anchors = anchor_b.value
-        a_ids, a_z = anchors["ids"], anchors["z"]
-        if len(a_ids) == 0:
-            return
-        best: dict[float, tuple[np.ndarray, np.ndarray]] = {}
-        for batch in batches:
-            if not len(batch):
-                continue
-            for cls, grp in batch.groupby("label_index", sort=False):
-                ids = grp["sample_id"].to_numpy(np.int64)
-                z = _matrix(grp["z"], width)
-                for s in range(0, len(ids), rows_per_chunk):
-                    cid = ids[s:s + rows_per_chunk]
-                    d = _distances(z[s:s + rows_per_chunk], a_z, discrete)
-                    d[cid[:, None] == a_ids[None, :]] = np.inf  # an anchor is not its own neighbour
-                    best[cls] = _merge_best(best.get(cls), d, cid, k)
-        for cls, (bd, bi) in best.items():
-            rr, cc = np.nonzero(np.isfinite(bd))
-            if len(rr):
-                yield pd.DataFrame({"anchor_id": a_ids[cc], "cand_id": bi[rr, cc],
-                                    "cand_class": float(cls), "dist": bd[rr, cc]})
+    places, block, used = {}, 0, 0
+    for label, n in sorted(sizes.items()):
+        if used and used + n > block_rows:
+            block, used = block + 1, 0
+        pieces = math.ceil(n / block_rows)
+        places[label] = (block, pieces)
+        block, used = (block + pieces, 0) if pieces > 1 else (block, used + n)
+    return places, block + 1
+
+
+def differences(a: np.ndarray, b: np.ndarray, discrete: bool) -> np.ndarray:
+    return (a != b).astype(np.float64) if discrete else np.abs(a - b)
+
+
+def distances(a: np.ndarray, b: np.ndarray, discrete: bool) -> np.ndarray:
+    """Distance of each row of ``a`` and each of ``b``."""
+    out = np.empty((len(a), len(b)))
+    step = max(1, CELLS_AT_ONCE // max(1, b.size))
+    for at in range(0, len(a), step):
+        out[at:at + step] = differences(a[at:at + step, None], b[None], discrete).sum(axis=2)
+    return out
+
+
+def nearest(anchors: np.ndarray, rows: np.ndarray, bounds: np.ndarray, k: int, discrete: bool
+            ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places of anchors, places of their ``k`` nearest rows and the distances; earlier rows win ties.
+
+    ``bounds`` is at most the distance of each pair, and infinite for pairs that don't count.
+    """
+    k = min(k, len(rows))
+    likely = np.argpartition(bounds, k - 1, axis=1)[:, :k]
+    reach = differences(anchors[:, None], rows[likely], discrete).sum(axis=2)
+    reach[np.isinf(np.take_along_axis(bounds, likely, axis=1))] = np.inf
+    a, r = np.nonzero((bounds <= reach.max(axis=1)[:, None] + 1e-8) & (bounds < np.inf))
+    if len(a) * 4 > bounds.size:
+        dist = distances(anchors, rows, discrete)[a, r]
+    else:
+        step = max(1, CELLS_AT_ONCE // max(1, rows.shape[1]))
+        parts = [differences(anchors[a[i:i + step]], rows[r[i:i + step]], discrete).sum(axis=1) for i in range(0, len(a), step)]
+        dist = np.concatenate([np.zeros(0), *parts])
+    dist = np.round(dist, 9)
+    order = np.lexsort((r, dist, a))
+    a, r, dist = a[order], r[order], dist[order]
+    first = np.arange(len(a)) - np.searchsorted(a, a) < k
+    return a[first], r[first], dist[first]
+
+
+def _stacked(vectors: pd.Series, width: int) -> np.ndarray:
+    return np.stack(vectors.to_numpy()).astype(np.float64) if len(vectors) else np.zeros((0, width))
+
+
+def _pair_weights(anchor_class: np.ndarray, label: float, found: np.ndarray, share: dict[float, float]) -> np.ndarray:
+    """Weight of a neighbour of class ``label`` for anchors that have ``found`` of them."""
+    others = np.array([1.0 - share[c] for c in anchor_class])
+    same = anchor_class == label
+    return np.where(same, -1.0, share[label] / np.where(same, 1.0, others)) / found
+
+
+def _search(k: int, width: int, discrete: bool, share: dict[float, float], places: dict[float, tuple[int, int]]):
+    """Compare one block of rows with one block of anchors; see the module doc for what leaves the task."""
+    def run(rows: pd.DataFrame, anchors: pd.DataFrame) -> pd.DataFrame:
+        found, sums = [], np.zeros(width)
+        if len(rows) and len(anchors):
+            rows = rows.sort_values("sample_id")
+            ids, classes, z = rows["sample_id"].to_numpy(), rows["label_index"].to_numpy(), _stacked(rows["z"], width)
+            pivots = z[np.linspace(0, len(z) - 1, min(PIVOTS, len(z))).astype(int)]
+            row_pivots = distances(z, pivots, discrete)
+            members = {label: np.flatnonzero(classes == label) for label in np.unique(classes)}
+            for at in range(0, len(anchors), ANCHORS_AT_ONCE):
+                part = anchors.iloc[at:at + ANCHORS_AT_ONCE]
+                own, own_class, own_z = part["sample_id"].to_numpy(), part["label_index"].to_numpy(), _stacked(part["z"], width)
+                own_pivots = distances(own_z, pivots, discrete)
+                bounds = np.zeros((len(part), len(z)))
+                for p in range(len(pivots)):
+                    np.maximum(bounds, np.abs(own_pivots[:, p, None] - row_pivots[None, :, p]), out=bounds)
+                bounds[own[:, None] == ids] = np.inf  # an anchor is not its own neighbour
+                for label, member in members.items():
+                    a, r, dist = nearest(own_z, z[member], bounds[:, member], k, discrete)
+                    if places[label][1] == 1:
+                        weight = _pair_weights(own_class[a], label, np.bincount(a, minlength=len(part))[a], share)
+                        sums += weight @ differences(own_z[a], z[member[r]], discrete)
+                    else:
+                        found.append(pd.DataFrame({"anchor_id": own[a], "anchor_class": own_class[a], "cand_class": label,
+                                                   "cand_id": ids[member[r]], "dist": dist, "sums": None}))
+        found.append(pd.DataFrame({"anchor_id": [-1], "anchor_class": [0.0], "cand_class": [0.0], "cand_id": [-1], "dist": [0.0], "sums": [sums]}))
+        return pd.concat(found)
     return run
 
 
-def _accumulate_fn(pairs_b, anchor_b, width: int, discrete: bool):
+def _sum_pairs(width: int, discrete: bool):
+    """Weighted differences of joined pairs, added up in each task."""
     def run(batches):
-        pairs = pairs_b.value
-        anchors = anchor_b.value
-        total = np.zeros(width)
-        pos = {int(a): i for i, a in enumerate(anchors["ids"])}
-        for b in batches:
-            if not len(b):
-                continue
-            m = b[["sample_id"]].merge(pairs, left_on="sample_id", right_on="cand_id")
-            if not len(m):
-                continue
-            z_rows = dict(zip(b["sample_id"].to_numpy(np.int64), b["z"]))
-            cz = np.stack([np.asarray(z_rows[i], dtype=np.float64) for i in m["cand_id"].to_numpy(np.int64)])
-            az = anchors["z"][[pos[int(a)] for a in m["anchor_id"].to_numpy(np.int64)]]
-            diff = (cz != az).astype(np.float64) if discrete else np.abs(cz - az)
-            total += (diff * m["weight"].to_numpy()[:, None]).sum(axis=0)
-        yield pd.DataFrame({"partial": [total.tolist()]})
+        sums = np.zeros(width)
+        for batch in batches:
+            if len(batch):
+                sums += batch["weight"].to_numpy() @ differences(_stacked(batch["a"], width), _stacked(batch["b"], width), discrete)
+        yield pd.DataFrame({"sums": [sums]})
     return run
 
 
 def relieff_weights(table: DataFrame, col: str = "features", k: int = 5, discrete: bool = False,
                     id_col: str = "sample_id", class_col: str = "label_index",
-                    anchor_modulus: int = 10, anchor_remainder: int = 1,
-                    pair_budget: int = 2_000_000, width: int | None = None) -> list[float]:
-    """ReliefF weight per feature over ``table`` (``id, class, array``); see the module doc."""
+                    anchor_modulus: int = 10, anchor_remainder: int = 1, width: int | None = None,
+                    block_rows: int | None = None, block_anchors: int = 1 << 14) -> list[float]:
+    """ReliefF weight per feature over ``table`` (``id, class, array``); see the module doc.
+
+    Blocks have 32,768 rows, or fewer where the table would otherwise not fill all cores.
+    """
     spark = table.sparkSession
-    sc = spark.sparkContext
-    base = table.select(F.col(id_col).alias("sample_id"), F.col(class_col).cast("double").alias("label_index"),
-                        F.col(col).cast("array<double>").alias("x"))
+    base = table.select(F.col(id_col).cast("long").alias("sample_id"), F.col(class_col).cast("double").alias("label_index"),
+                        F.col(col).cast("array<double>").alias("z"))
     if width is None:
-        width = int(base.select(F.max(F.size("x"))).first()[0] or 0)
-    if discrete:
-        scaled = base.select("sample_id", "label_index", F.col("x").alias("z"))
-    else:
-        mins, maxs = feature_ranges(base, "x")[None]
-        inv = [1.0 / (b - a) if b > a else 0.0 for a, b in zip(mins, maxs)]
-        inv_lit = lit_doubles(inv)
-        scaled = base.select("sample_id", "label_index",
-                             F.transform("x", lambda v, i: v * F.element_at(inv_lit, i + 1)).alias("z"))
-    scaled = scaled.persist()
+        width = int(base.select(F.max(F.size("z"))).first()[0] or 0)
+    if not discrete:
+        mins, maxs = feature_ranges(base, "z")[None]
+        scale = lit_doubles([1.0 / (b - a) if b > a else 0.0 for a, b in zip(mins, maxs)])
+        base = base.withColumn("z", F.zip_with("z", scale, lambda v, s: v * s))
+    is_anchor = F.pmod("sample_id", F.lit(anchor_modulus)) == anchor_remainder
+    counts = base.groupBy("label_index").agg(F.count("*").alias("n"), F.count_if(is_anchor).alias("m")).collect()
+    n, m = sum(r.n for r in counts), sum(r.m for r in counts)
+    if m == 0:
+        return [0.0] * width
+    share = {r.label_index: r.n / n for r in counts}
+    block_rows = block_rows or min(1 << 15, max(256, math.ceil(n / (2 * spark.sparkContext.defaultParallelism))))
+    places, blocks = deal_classes({r.label_index: r.n for r in counts}, block_rows)
+    parts = math.ceil(m / block_anchors)
+
+    lookup = spark.createDataFrame([(c, *p) for c, p in places.items()], "label_index double, first int, pieces int")
+    if len(places) <= max_broadcast_rows(spark):
+        lookup = F.broadcast(lookup)
+    rows = persist(base.join(lookup, "label_index"))
+    block = (F.col("first") + F.pmod(F.xxhash64("sample_id"), F.col("pieces"))).cast("int")
+    part = F.pmod(F.xxhash64("sample_id"), F.lit(parts)).cast("int")
+    anchors = rows.where(is_anchor).select("sample_id", "label_index", "z")
+    dealt_rows = rows.select("sample_id", "label_index", "z", block.alias("block"), F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
+    dealt_anchors = anchors.select(*(F.col(c).alias(c) for c in anchors.columns), part.alias("part"),
+                                   F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
+    # one task for each pair of blocks, however few bytes it has
+    dealt_rows, dealt_anchors = (t.repartition(blocks * parts, "block", "part") for t in (dealt_rows, dealt_anchors))
+    found = persist(dealt_rows.groupBy("block", "part").cogroup(dealt_anchors.groupBy("block", "part"))
+                    .applyInPandas(_search(k, width, discrete, share, places), FOUND))
     try:
-        class_counts = {r["label_index"]: r["count"] for r in scaled.groupBy("label_index").count().collect()}
-        n = sum(class_counts.values())
-        if n == 0:
-            return [0.0] * width
-        share = {c: v / n for c, v in class_counts.items()}
-        anchors = scaled.where(F.pmod(F.col("sample_id"), F.lit(anchor_modulus)) == anchor_remainder).persist()
-        m = anchors.count()
-        if m == 0:
-            return [0.0] * width
-        per_anchor = max(1, len(class_counts) * k)
-        block = max(1, pair_budget // per_anchor)
-        blocks = max(1, math.ceil(m / block))
+        sums = found.where("sums IS NOT NULL").select("sums")
+        if any(pieces > 1 for _, pieces in places.values()):
+            group = Window.partitionBy("anchor_id", "cand_class")
+            best = (found.where("sums IS NULL").withColumn("place", F.row_number().over(group.orderBy("dist", "cand_id")))
+                         .where(F.col("place") <= k).withColumn("found", F.count("*").over(group)))
+            shares = spark.createDataFrame(list(share.items()), "label double, share double")
+            if len(share) <= max_broadcast_rows(spark):
+                shares = F.broadcast(shares)
+            weight = F.when(F.col("cand_class") == F.col("anchor_class"), -1.0).otherwise(F.col("cand_share") / (1.0 - F.col("own_share"))) / F.col("found")
+            pairs = (best.join(shares.select(F.col("label").alias("cand_class"), F.col("share").alias("cand_share")), "cand_class")
+                         .join(shares.select(F.col("label").alias("anchor_class"), F.col("share").alias("own_share")), "anchor_class")
+                         .select("anchor_id", "cand_id", weight.alias("weight"))
+                         .join(rows.select(F.col("sample_id").alias("cand_id"), F.col("z").alias("b")), "cand_id")
+                         .join(anchors.select(F.col("sample_id").alias("anchor_id"), F.col("z").alias("a")), "anchor_id"))
+            sums = sums.unionByName(pairs.select("a", "b", "weight").mapInPandas(_sum_pairs(width, discrete), "sums array<double>"))
         total = np.zeros(width)
-        prior = spark.createDataFrame([(float(c), float(p)) for c, p in share.items()],
-                                      "cls double, p double")
-        for bi in range(blocks):
-            rows = (anchors.where(F.pmod(F.xxhash64("sample_id"), F.lit(blocks)) == bi)
-                           .select("sample_id", "label_index", "z").collect())
-            if not rows:
-                continue
-            anc = {"ids": np.array([r["sample_id"] for r in rows], dtype=np.int64),
-                   "cls": np.array([r["label_index"] for r in rows], dtype=np.float64),
-                   "z": np.array([r["z"] for r in rows], dtype=np.float64).reshape(len(rows), width)}
-            anchor_b = sc.broadcast(anc)
-            near = scaled.mapInPandas(_nearest_fn(anchor_b, k, width, discrete), NEIGHBOUR_SCHEMA)
-            w = Window.partitionBy("anchor_id", "cand_class").orderBy("dist", "cand_id")
-            anchor_cls = spark.createDataFrame(list(zip(anc["ids"].tolist(), anc["cls"].tolist())),
-                                               "anchor_id long, anchor_class double")
-            top = (near.withColumn("r", F.row_number().over(w)).where(F.col("r") <= k)
-                       .withColumn("found", F.count("*").over(Window.partitionBy("anchor_id", "cand_class")))
-                       .join(F.broadcast(anchor_cls), "anchor_id")
-                       .join(F.broadcast(prior.select(F.col("cls").alias("cand_class"), F.col("p").alias("pc"))),
-                             "cand_class")
-                       .join(F.broadcast(prior.select(F.col("cls").alias("anchor_class"), F.col("p").alias("pa"))),
-                             "anchor_class")
-                       .select("anchor_id", "cand_id",
-                               F.when(F.col("cand_class") == F.col("anchor_class"), -1.0 / F.col("found"))
-                                .otherwise(F.col("pc") / (1.0 - F.col("pa")) / F.col("found")).alias("weight")))
-            pairs = top.toPandas()
-            if len(pairs):
-                pairs_b = sc.broadcast(pairs)
-                partial = scaled.mapInPandas(_accumulate_fn(pairs_b, anchor_b, width, discrete),
-                                             "partial array<double>")
-                sums = (partial.select(F.posexplode("partial").alias("j", "v"))
-                               .groupBy("j").agg(F.sum("v").alias("v")).collect())
-                for r in sums:
-                    total[r["j"]] += r["v"]
-                pairs_b.unpersist()
-            anchor_b.unpersist()
-        anchors.unpersist()
+        for r in sums.select(F.posexplode("sums").alias("j", "v")).groupBy("j").agg(F.sum("v").alias("v")).collect():
+            total[r["j"]] = r["v"]
         return (total / m).tolist()
     finally:
-        scaled.unpersist()
+        found.unpersist()
+        rows.unpersist()
 
 
 def relieff_ranking(weights: list[float]) -> list[tuple[int, int, float]]:

@@ -208,8 +208,9 @@ def test_relieff_matches_brute_force(spark, inputs, discrete):
 
 def test_relieff_blocks_do_not_change_weights(inputs):
     one = relieff_weights(inputs.base, col="features", width=6)
-    many = relieff_weights(inputs.base, col="features", width=6, pair_budget=5)
-    assert np.allclose(one, many, atol=1e-12)
+    for rows, anchors in ((7, 3), (40, 1), (1000, 1000)):  # classes cut into many blocks, some, and none
+        many = relieff_weights(inputs.base, col="features", width=6, block_rows=rows, block_anchors=anchors)
+        assert np.allclose(one, many, atol=1e-12)
 
 
 def test_pairwise_redundancy_matches_brute_force(inputs):
@@ -248,17 +249,20 @@ def test_approximate_bins_stay_within_one_bin(inputs):
         assert max(abs(a - b) for a, b in zip(r["bins"], exact[r["sample_id"]])) <= 1
 
 
-def test_neighbour_merge_across_chunks_breaks_ties_by_id():
-    from featsieve.operators.relieff import _merge_best
+@pytest.mark.parametrize("discrete", [False, True])
+def test_nearest_rows_equal_sorting_all_distances(discrete):
+    from featsieve.operators.relieff import distances, nearest
     rng = np.random.RandomState(5)
-    d = rng.randint(0, 4, size=(40, 6)).astype(float)  # many equal distances
-    ids = rng.permutation(1000)[:40].astype(np.int64)  # chunks arrive in no id order
-    best = None
-    for s in range(0, 40, 7):
-        best = _merge_best(best, d[s:s + 7], ids[s:s + 7], 3)
-    for c in range(6):
-        want = sorted(zip(d[:, c], ids))[:3]
-        assert list(zip(best[0][:, c], best[1][:, c])) == want
+    for n, k in ((40, 3), (3, 5), (5, 5)):
+        rows, anchors = rng.randint(0, 4, size=(n, 6)).astype(float), rng.randint(0, 4, size=(9, 6)).astype(float)  # many ties
+        every = distances(anchors, rows, discrete)
+        to_pivot, from_pivot = distances(anchors, rows[:1], discrete), distances(rows, rows[:1], discrete)
+        bounds = np.abs(to_pivot - from_pivot.T)
+        bounds[0, 1] = np.inf  # a pair that doesn't count
+        a, r, dist = nearest(anchors, rows, bounds, k, discrete)
+        for i in range(9):
+            want = sorted((every[i, j], j) for j in range(n) if (i, j) != (0, 1))[:k]
+            assert list(zip(dist[a == i], r[a == i])) == want
 
 
 def test_chi_square_tail_known_values():
