@@ -12,7 +12,7 @@ refused before any Spark job runs.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,24 +25,38 @@ from pyspark.sql import types as T
 
 @dataclass(frozen=True)
 class Network:
-    """A feature extractor: ``make_predict_fn()`` returns ``f(batch (N, H, W, 3) float32) -> (N, D)``."""
+    """A feature extractor: ``make_predict_fn()`` returns ``f(batch (N, H, W, 3) float32) -> (N, D)``.
+
+    A network without ``height`` and ``width`` takes pictures of any size, one at a time.
+    """
 
     name: str
-    height: int
-    width: int
+    height: int | None
+    width: int | None
     output_dim: int
     make_predict_fn: Callable[[], Callable[[np.ndarray], np.ndarray]]
 
 
-def onnx_network(name: str, model_path: str, height: int, width: int, output_dim: int) -> Network:
-    """A network exported to ONNX, run with onnxruntime on the executors (one session per worker)."""
+def onnx_network(name: str, model_path: str, height: int | None = None, width: int | None = None,
+                 output_dim: int = 0, scale: float = 1.0) -> Network:
+    """A network exported to ONNX, run with onnxruntime on the executors (one session per worker).
+
+    The file is read here and its content shipped, so only the calling machine needs it. Colour
+    values (0 to 255) are multiplied by ``scale`` first.
+    """
+    with open(model_path, "rb") as f:
+        content = f.read()
+
     def make():
         import onnxruntime as ort
-        session = ort.InferenceSession(model_path)
-        input_name = session.get_inputs()[0].name
+        options = ort.SessionOptions()
+        options.intra_op_num_threads = 1  # Spark runs a task on every core
+        session = ort.InferenceSession(content, options, providers=["CPUExecutionProvider"])
+        taken = session.get_inputs()[0]
+        kind = np.float64 if taken.type == "tensor(double)" else np.float32
 
         def predict(batch: np.ndarray) -> np.ndarray:
-            return session.run(None, {input_name: batch.astype(np.float32)})[0].reshape(len(batch), -1)
+            return session.run(None, {taken.name: (batch.astype(kind) * scale).astype(kind)})[0].reshape(len(batch), -1)
         return predict
     return Network(name, height, width, output_dim, make)
 
@@ -68,8 +82,20 @@ def _resize_udf(out_h: int, out_w: int):
     return resize
 
 
+def _any_size_udf(network: Network):
+    """Network output of pictures in their own size, each run alone."""
+    @F.pandas_udf(T.ArrayType(T.DoubleType()))
+    def run(parts: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
+        predict = network.make_predict_fn()
+        for batch in parts:
+            yield pd.Series([predict(resize_nearest(p, h, w, c, h, w)[None])[0].astype(np.float64) for p, h, w, c in zip(*batch)], dtype=object)
+    return run
+
+
 def featurize(pictures: DataFrame, network: Network, batch_size: int = 64) -> DataFrame:
     """Add ``features`` (network output) to rows with ``pixels, height, width, n_channels``."""
+    if network.height is None or network.width is None:
+        return pictures.withColumn("features", _any_size_udf(network)("pixels", "height", "width", "n_channels")).drop("pixels")
     resized = pictures.withColumn(
         "__input", _resize_udf(network.height, network.width)(F.col("pixels"), F.col("height"),
                                                               F.col("width"), F.col("n_channels")))

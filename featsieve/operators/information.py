@@ -23,11 +23,13 @@ Greedy criteria (for candidate j, chosen s, class Y)::
     cmim  J = rel - max(red - cond)          (not floored at 0)
     if    same as cmim (informative fragments pick exactly as cmim)
 
-A round only needs counts against the latest pick: one ``groupBy(j, bin_j, bin_s, y)`` pass
-over the persisted binned table gives both ``red`` and ``cond`` for every candidate.  The
-pass is shared by all criteria whose latest picks coincide, and several criteria run in
-lock step so that one pass serves every distinct latest pick of a round.  All ``d x d``
-pairs are never formed, except by :func:`pairwise_redundancy`, which asks for them.
+A round only needs counts against the latest pick: one pass over the persisted binned table
+gives both ``red`` and ``cond`` for every candidate.  Tasks count in blocks of the bin matrix
+and pass on one row of packed counts per feature, whatever the number of samples
+(:func:`pair_sums`).  The pass is shared by all criteria whose latest picks coincide, and
+several criteria run in lock step so that one pass serves every distinct latest pick of a
+round.  All ``d x d`` pairs are never formed, except by :func:`pairwise_redundancy`, which
+asks for them.
 """
 
 from __future__ import annotations
@@ -36,6 +38,8 @@ import math
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -67,6 +71,12 @@ class Relevance:
     h_y: float
     num_bins: np.ndarray
     class_counts: dict[float, int]
+    highest_bin: int = 0
+
+    @property
+    def num_classes(self) -> int:
+        """Class indices run from 0 to one less."""
+        return int(max(self.class_counts, default=0)) + 1
 
     @property
     def mi(self) -> np.ndarray:
@@ -84,7 +94,7 @@ def relevance(binned: DataFrame, bins_col: str = "bins", y_col: str = "label_ind
     counts = cell_counts(binned, bins_col, y_col)
     per_bin = counts.groupBy("j", "b").agg(F.sum(_xlogx(F.col("c"))).alias("xy"), F.sum("c").alias("c"))
     rows = (per_bin.groupBy("j").agg(F.sum("xy").alias("xy"), F.sum(_xlogx(F.col("c"))).alias("x"),
-                                     F.count("*").alias("k")).collect())
+                                     F.count("*").alias("k"), F.max("b").alias("top")).collect())
     joint = {r["j"]: r["xy"] for r in rows}
     single = {r["j"]: (r["x"], r["k"]) for r in rows}
     classes = {r[y_col]: r["count"] for r in binned.groupBy(y_col).count().collect()}
@@ -95,7 +105,8 @@ def relevance(binned: DataFrame, bins_col: str = "bins", y_col: str = "label_ind
     nb = np.array([single.get(j, (0.0, 0))[1] for j in range(width)], dtype=int)
     s_y = sum(c * math.log2(c) for c in classes.values() if c > 0)
     return Relevance(n=n, width=width, h_x=_entropy(n, s_x), h_xy=_entropy(n, s_xy),
-                     h_y=float(_entropy(n, s_y)), num_bins=nb, class_counts=classes)
+                     h_y=float(_entropy(n, s_y)), num_bins=nb, class_counts=classes,
+                     highest_bin=max((r["top"] for r in rows), default=0))
 
 
 def chi_square(binned: DataFrame, bins_col: str = "bins", y_col: str = "label_index",
@@ -142,6 +153,70 @@ def chi_square_ranking(scores: list[tuple[int, float, int, float]]) -> list[tupl
 # --------------------------------------------------------------------------- greedy rounds
 
 
+#: Values of the bin matrix that a task holds at once.
+MATRIX_CELLS = 1 << 25
+FEATURES_PER_GROUP = 16
+
+
+def _counted(codes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct codes, all below ``size``, and how often each occurs."""
+    if size > 4 * len(codes) + (1 << 16):
+        return np.unique(codes, return_counts=True)
+    counts = np.bincount(codes, minlength=size)
+    found = np.flatnonzero(counts)
+    return found, counts[found]
+
+
+def _sum_by(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
+    return np.bincount(np.unique(keys, return_inverse=True)[1], values)
+
+
+def pair_sums(binned: DataFrame, picks: list[int], rel: Relevance, by_class: bool = True, later_only: bool = False,
+              bins_col: str = "bins", y_col: str = "label_index") -> DataFrame:
+    """``(s, j, js, jsy)`` for every pick s and feature j: the sums of ``c * log2(c)`` over their
+    bin pairs, and over bin pairs and classes (0 without classes).
+
+    Each task counts its part of the bin matrix and passes on one row per pair of features. With
+    ``later_only``, a pick is only paired with features after it.
+    """
+    bins, classes, width = rel.highest_bin + 1, rel.num_classes if by_class else 1, rel.width
+
+    def packed(x: np.ndarray, y: np.ndarray) -> pa.RecordBatch:
+        out = []
+        for s in picks:
+            base = x[:, s].astype(np.int64) * classes + (y if by_class else 0)
+            for j in range(s + 1 if later_only else 0, width):
+                out.append((s, j, *_counted(x[:, j].astype(np.int64) * (bins * classes) + base, bins * bins * classes)))
+        s, j, codes, counts = zip(*out) if out else ((), (), (), ())
+        return pa.RecordBatch.from_arrays([
+            pa.array(s, pa.int32()), pa.array(j, pa.int32()), pa.array([k // FEATURES_PER_GROUP for k in j], pa.int32()),
+            pa.array(codes, pa.list_(pa.int64())), pa.array(counts, pa.list_(pa.int64()))], ["s", "j", "part", "codes", "counts"])
+
+    def count(batches):
+        held, rows = [], 0
+        for batch in batches:
+            x = batch.column(0).flatten().to_numpy().reshape(-1, width)
+            held.append((x.astype(np.int64 if bins > 1 << 15 else np.int16), batch.column(1).to_numpy().astype(np.int64)))
+            rows += len(x)
+            if rows * width > MATRIX_CELLS:
+                yield packed(*map(np.concatenate, zip(*held)))
+                held, rows = [], 0
+        if rows:
+            yield packed(*map(np.concatenate, zip(*held)))
+
+    def merge(rows: pd.DataFrame) -> pd.DataFrame:
+        out = []
+        for (s, j), own in rows.groupby(["s", "j"]):
+            codes, place = np.unique(np.concatenate(own["codes"].to_list()), return_inverse=True)
+            cells = np.bincount(place, np.concatenate(own["counts"].to_list()))
+            pairs = _sum_by(codes // classes, cells) if by_class else cells
+            out.append((s, j, float(pairs @ np.log2(pairs)), float(cells @ np.log2(cells)) if by_class else 0.0))
+        return pd.DataFrame(out, columns=["s", "j", "js", "jsy"])
+
+    counts = binned.select(F.col(bins_col).cast("array<int>"), y_col).mapInArrow(count, "s int, j int, part int, codes array<long>, counts array<long>")
+    return counts.groupBy("s", "part").applyInPandas(merge, "s int, j int, js double, jsy double")
+
+
 @dataclass
 class PairCache:
     """Joint entropies against already-counted picks: ``s -> (H(Xj,Xs), H(Xj,Xs,Y))`` arrays.
@@ -150,8 +225,7 @@ class PairCache:
     """
 
     binned: DataFrame
-    n: int
-    width: int
+    rel: Relevance
     bins_col: str = "bins"
     y_col: str = "label_index"
     store: dict[int, tuple[np.ndarray, np.ndarray | None]] = field(default_factory=dict)
@@ -163,30 +237,11 @@ class PairCache:
         if not todo:
             return
         self.passes += 1
-        bins = F.col(self.bins_col)
-        base = (self.binned
-                .select(F.col(self.y_col).alias("y"), bins.alias("bins"),
-                        F.explode(F.array(*[F.lit(int(s)) for s in todo])).alias("s"))
-                .select("y", "s", F.element_at("bins", F.col("s") + 1).alias("bs"),
-                        F.posexplode("bins").alias("j", "bj")))
-        # one job: cell counts, then per (s, j, bj, bs) both the class-joint sum and the
-        # pair count, then per (s, j) the two entropy sums
-        if by_class:
-            cells = base.groupBy("s", "j", "bj", "bs", "y").agg(F.count("*").alias("c"))
-            pairs = cells.groupBy("s", "j", "bj", "bs").agg(F.sum(_xlogx(F.col("c"))).alias("jsy"),
-                                                          F.sum("c").alias("c"))
-        else:
-            pairs = base.groupBy("s", "j", "bj", "bs").agg(F.lit(0.0).alias("jsy"), F.count("*").alias("c"))
-        sums = (pairs.groupBy("s", "j").agg(F.sum("jsy").alias("jsy"), F.sum(_xlogx(F.col("c"))).alias("js"))
-                     .collect())
-        for s in todo:
-            self.store[s] = (np.zeros(self.width), np.zeros(self.width))
-        for r in sums:
-            self.store[r["s"]][0][r["j"]] = r["js"]
-            self.store[r["s"]][1][r["j"]] = r["jsy"]
-        for s in todo:
-            a, b = self.store[s]
-            self.store[s] = (_entropy(self.n, a), _entropy(self.n, b) if by_class else None)
+        sums = {s: (np.zeros(self.rel.width), np.zeros(self.rel.width)) for s in todo}
+        for r in pair_sums(self.binned, todo, self.rel, by_class, bins_col=self.bins_col, y_col=self.y_col).collect():
+            sums[r["s"]][0][r["j"]], sums[r["s"]][1][r["j"]] = r["js"], r["jsy"]
+        for s, (js, jsy) in sums.items():
+            self.store[s] = (_entropy(self.rel.n, js), _entropy(self.rel.n, jsy) if by_class else None)
 
 
 def _argmax_rounded(scores: np.ndarray, allowed: np.ndarray) -> int:
@@ -243,7 +298,7 @@ def greedy_select(binned: DataFrame, methods: list[str] | tuple[str, ...], k: in
     rel = rel or relevance(binned, bins_col, y_col)
     d = rel.width
     k = min(k, d)
-    cache = cache or PairCache(binned, rel.n, d, bins_col, y_col)
+    cache = cache or PairCache(binned, rel, bins_col, y_col)
     crits = [_Criterion(m, beta) for m in methods]
     mi = rel.mi
     for _ in range(k):
@@ -267,29 +322,17 @@ def greedy_select(binned: DataFrame, methods: list[str] | tuple[str, ...], k: in
 
 def pairwise_redundancy(binned: DataFrame, rel: Relevance, bins_col: str = "bins",
                         y_col: str = "label_index") -> DataFrame:
-    """``(a, b, mi_bits, cond_mi_bits)`` for every feature pair ``a < b``.
-
-    The pairs are generated per row with a second ``posexplode`` over the tail of the bin
-    array (no self-join); counts combine map-side before the shuffle.
-    """
+    """``(a, b, mi_bits, cond_mi_bits)`` for every feature pair ``a < b``."""
     spark = binned.sparkSession
     n = rel.n
-    pairs = (binned.select(F.col(y_col).alias("y"), F.col(bins_col).alias("bins"),
-                           F.posexplode(bins_col).alias("a", "ba"))
-                   .select("y", "a", "ba",
-                           F.posexplode(F.slice("bins", F.col("a") + 2, F.lit(rel.width))).alias("o", "bb"))
-                   .select("y", "a", (F.col("a") + 1 + F.col("o")).alias("b"), "ba", "bb"))
-    counts = pairs.groupBy("a", "b", "ba", "bb", "y").count().withColumnRenamed("count", "c")
-    s_aby = counts.groupBy("a", "b").agg(F.sum(_xlogx(F.col("c"))).alias("s_aby"))
-    s_ab = (counts.groupBy("a", "b", "ba", "bb").agg(F.sum("c").alias("c"))
-                  .groupBy("a", "b").agg(F.sum(_xlogx(F.col("c"))).alias("s_ab")))
+    sums = pair_sums(binned, list(range(rel.width)), rel, later_only=True, bins_col=bins_col, y_col=y_col).select(
+        F.col("s").alias("a"), F.col("j").alias("b"), F.col("js").alias("s_ab"), F.col("jsy").alias("s_aby"))
     ent = spark.createDataFrame([(j, float(rel.h_x[j]), float(rel.h_xy[j])) for j in range(rel.width)],
                                 "j int, hx double, hxy double")
     log_n = math.log2(n) if n else 0.0
     ea = ent.select(F.col("j").alias("a"), F.col("hx").alias("hxa"), F.col("hxy").alias("hxya"))
     eb = ent.select(F.col("j").alias("b"), F.col("hx").alias("hxb"), F.col("hxy").alias("hxyb"))
-    return (s_ab.join(s_aby, ["a", "b"])
-                .join(F.broadcast(ea), "a").join(F.broadcast(eb), "b")
+    return (sums.join(F.broadcast(ea), "a").join(F.broadcast(eb), "b")
                 .select("a", "b",
                         (F.col("hxa") + F.col("hxb") - (F.lit(log_n) - F.col("s_ab") / n)).alias("mi_bits"),
                         (F.col("hxya") + F.col("hxyb") - (F.lit(log_n) - F.col("s_aby") / n)

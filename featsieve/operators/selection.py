@@ -103,7 +103,7 @@ class SelectionInputs:
 
     def pair_cache(self) -> information.PairCache:
         if self._cache is None:
-            self._cache = information.PairCache(self.binned, self.relevance.n, self.width)
+            self._cache = information.PairCache(self.binned, self.relevance)
         return self._cache
 
     # ------------------------------------------------------------------ rankings

@@ -6,10 +6,13 @@ Every function takes the store listing and annotation lines by path (a data fold
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from pyspark.ml.feature import IndexToString
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from featsieve.functions.arrays import pick
 from featsieve.functions.class_tokens import class_id
@@ -19,6 +22,7 @@ from featsieve.operators.prepare import LabelIndex
 from featsieve.session import new_run_id, persist
 from featsieve.sources import images as I
 from featsieve.sources import store
+from featsieve.sources.feature_tables import TableLayout, pack_features, read_table
 
 CLASS_ID_SQL = """
 SELECT class_token,
@@ -154,6 +158,27 @@ def featurize_pictures(spark: SparkSession, data_dir: str, network: Network) ->
     return featurize(labelled_pictures(spark, data_dir), network).select("split", "path", "label", "features")
 
 
+def network_features(spark: SparkSession, data_dir: str, network: Network, run_id: str | None = None) -> DataFrame:
+    """``path, split, label, features`` of all labelled pictures through ``network``.
+
+    The features are written first, as one table per split with the columns ``path, f000, ..., label``
+    that selection and classification jobs read; the result comes from there.
+    """
+    folder = store.run_dir(spark, "features", network.name, run_id or new_run_id())
+    layout = TableLayout(id_col="path", num_features=network.output_dim, id_type=T.StringType())
+    if not store.is_complete(spark, folder):
+        split = F.when(F.col("split") == "train", "train").otherwise("val")
+        columns = [F.col("features")[j].alias(c) for j, c in enumerate(layout.feature_cols)]
+        (featurize_pictures(spark, data_dir, network).select(split.alias("split"), "path", *columns, "label")
+         .write.mode("overwrite").partitionBy("split").parquet(folder))
+        store.mark_complete(spark, folder)
+    tables = [read_table(spark, f"{folder}/split={s}", layout).select("path", F.lit(s).alias("split"), "label", pack_features(layout).alias("features"))
+              for s in ("train", "val") if store.exists(spark, f"{folder}/split={s}")]
+    if not tables:
+        return spark.createDataFrame([], "path string, split string, label int, features array<double>")
+    return reduce(DataFrame.unionByName, tables)
+
+
 def _image_study(spark: SparkSession, data_dir: str, network: Network, classifier: str,
                  num_features: int = 50, sample: int = 20, seed: int = 42, run_id: str | None = None) -> DataFrame:
     """Featurize, index labels on train, keep the top chi-square features (binned), fit, evaluate."""

@@ -271,3 +271,13 @@ def test_chi_square_tail_known_values():
     assert chi2_sf(10.0, 5) == pytest.approx(0.0752352461, rel=1e-8)
     assert chi2_sf(0.5, 3) == pytest.approx(0.9188914117, rel=1e-8)
     assert chi2_sf(5.0, 0) == 1.0
+
+
+def test_pair_sums_with_many_classes(spark):
+    rng = np.random.RandomState(3)
+    bins, y = rng.randint(0, 12, size=(400, 3)), rng.randint(0, 30_000, size=400)
+    table = spark.createDataFrame([(b.tolist(), float(c)) for b, c in zip(bins, y)], "bins array<int>, label_index double").repartition(3)
+    for r in information.pair_sums(table, [0, 2], information.relevance(table)).collect():
+        for got, cols in ((r.js, ()), (r.jsy, (y,))):
+            counts = np.unique(np.column_stack([bins[:, r.s], bins[:, r.j], *cols]), axis=0, return_counts=True)[1]
+            assert got == pytest.approx(float(np.sum(counts * np.log2(counts))), abs=1e-9)
