@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from featsieve.llm import exact_dedup, language, packing, simhash, toxicity
-from featsieve.llm.rows import read_table, without_rows
+from featsieve.llm.rows import read_table, without_found
 from featsieve.session import work_dir
 
 
@@ -28,17 +28,17 @@ def drop_unidentified(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of equal texts."""
-    return without_rows(docs, exact_dedup.duplicate_groups(docs).where("NOT kept"))
+    return without_found(docs, lambda rows: exact_dedup.duplicate_groups(rows).where("NOT kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near-duplicates, that with the smallest id."""
-    return without_rows(docs, simhash.near_duplicates(docs, words=3, distance=2).where("doc_id <> component_id"))
+    return without_found(docs, lambda rows: simhash.near_duplicates(rows, words=3, distance=2).where("doc_id <> component_id"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pieces of documents with their places in training sequences."""
-    return packing.packed_texts(spark, docs)
+    """Pieces of documents with their token ids and their places in training sequences."""
+    return packing.packed_texts(spark, docs, with_ids=True)
 
 
 STAGES = [

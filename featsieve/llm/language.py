@@ -160,13 +160,20 @@ def text_labeller(model: LanguageModel) -> Callable[[list[str]], list[tuple[str,
         if not model.languages:
             return [(UNKNOWN, 0.0, [])] * len(texts)
         words = [WORD.findall(t.lower()) for t in texts]
-        known.learn(set().union(*words))
+        met = set().union(*words)
+        if signs := {w for w in met if not any(map(str.isalpha, w))}:  # such as fractions and numbers in circles
+            words = [[w for w in own if w not in signs] for own in words]
+        known.learn(met - signs)
         out = []
         for own in words:
             if not own:
                 out.append((UNKNOWN, 0.0, []))
                 continue
-            path = best_path(known.table[list(map(known.__getitem__, own))])
+            scores = known.table[list(map(known.__getitem__, own))]
+            if not scores.any() and not any(np.any(model.scripts.get(script_of(w[0]), False)) for w in own):
+                out.append((model.languages[0], 0.0, []))
+                continue
+            path = best_path(scores)
             held = np.bincount(path, minlength=len(model.languages))
             lengths = ((k, sum(1 for _ in g)) for k, g in groupby(path.tolist())) if held.max() < len(own) else [(path[0], len(own))]
             out.append((model.languages[held.argmax()], float(held.max() / len(own)), [{"lang": model.languages[k], "words": n} for k, n in lengths]))
@@ -179,7 +186,8 @@ def label_spans(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", t
     """doc_id, lang_pred, score and spans of every document.
 
     ``score`` is the share of words in the predicted language, ``spans`` the languages in text
-    order with their word counts. A null text, or one without letters, is ``und`` with score 0.
+    order with their word counts. A null text, or one without letters, is ``und`` with score 0. A
+    text wholly in scripts that no known language uses has score 0 and no spans.
     """
     docs = id_and_text(docs, id_col, text_col)
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -202,7 +210,7 @@ def drop_unidentified(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def start():
         label = text_labeller(shared.value)
-        return lambda texts: [lang != UNKNOWN for lang, _, _ in label(texts)]
+        return lambda texts: [score > 0 for _, score, _ in label(texts)]
 
     return filter_texts(docs, start)
 

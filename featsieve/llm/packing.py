@@ -32,9 +32,11 @@ class Limits:
     loss_tokens: int = 2048
 
 
-def cut_documents(docs: DataFrame, definition: str, end_id: int, limits: Limits = Limits(), id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def cut_documents(docs: DataFrame, definition: str, end_id: int, limits: Limits = Limits(), id_col: str = "doc_id", text_col: str = "text", with_ids: bool = False) -> DataFrame:
     """Tokenize documents, close each with ``end_id`` and cut them into pieces that fit a sequence.
 
+    With ``with_ids``, each piece has its ids too (little-endian unsigned 32-bit integers).
+
     A null or empty text is the end id alone. All tokens bear loss but a document's first, which
     nothing precedes.
     """
@@ -53,12 +55,13 @@ def cut_documents(docs: DataFrame, definition: str, end_id: int, limits: Limits
                 n = len(tokens) // 4
                 for at in range(0, n, longest):
                     size = min(longest, n - at)
-                    out.append((doc, at, size, size - (at == 0), zlib.crc32(tokens[4 * at : 4 * (at + size)]), n))
-            return dict(zip(("doc_id", "start", "length", "loss_tokens", "ids_crc32", "doc_tokens"), zip(*out)))
+                    piece = tokens[4 * at : 4 * (at + size)]
+                    out.append((doc, at, size, size - (at == 0), zlib.crc32(piece), n, piece if with_ids else None))
+            return dict(zip(("doc_id", "start", "length", "loss_tokens", "ids_crc32", "doc_tokens", "ids"), zip(*out)))
 
         return cut
 
-    return map_slices(docs, PIECES, start)
+    return map_slices(docs, f"{PIECES}, ids binary" if with_ids else PIECES, start)
 
 
 def fill_sequences(length: np.ndarray, loss: np.ndarray, limits: Limits) -> tuple[np.ndarray, np.ndarray]:
@@ -120,7 +123,7 @@ def pack_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return packed_texts(spark, read_table(spark, data_dir, "documents"), tokenizer_dir)
 
 
-def packed_texts(spark: SparkSession, docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack the texts of any documents table; one row per piece."""
-    pieces = cut_documents(docs, tokenizer_file("word_bpe_49k.json", tokenizer_dir), end_id=1).checkpoint()
-    return pack_pieces(pieces).select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "loss_tokens")
+def packed_texts(spark: SparkSession, docs: DataFrame, tokenizer_dir: str | None = None, with_ids: bool = False) -> DataFrame:
+    """Pack the texts of any documents table; one row per piece, with its token ids if asked for."""
+    pieces = cut_documents(docs, tokenizer_file("word_bpe_49k.json", tokenizer_dir), end_id=1, with_ids=with_ids).checkpoint()
+    return pack_pieces(pieces).select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "loss_tokens", *["ids"] * with_ids)

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featsieve.session import work_dir
+
 SLICE_ROWS = 256
 BROADCAST_IDS = 1_000_000
 
@@ -84,6 +87,23 @@ def without_rows(docs: DataFrame, dropped: DataFrame, id_col: str = "doc_id") ->
     return docs.join(F.broadcast(dropped) if dropped.count() <= BROADCAST_IDS else dropped, id_col, "left_anti").select(docs.columns)
 
 
+def without_found(docs: DataFrame, find: Callable[[DataFrame], DataFrame], id_col: str = "doc_id") -> DataFrame:
+    """``docs`` without the rows whose ids ``find`` returns (column doc_id).
+
+    Where ids repeat or are missing, rows are numbered first and found by their number, so that
+    one row never stands for another.
+    """
+    unclear = docs.groupBy(id_col).agg(F.count("*").alias("n")).where(F.col(id_col).isNull() | (F.col("n") > 1))
+    if unclear.isEmpty():
+        return without_rows(docs, find(docs).select(F.col("doc_id").alias(id_col)), id_col)
+    spark, number = docs.sparkSession, f"row_{uuid.uuid4().hex}"
+    folder = work_dir(spark, "numbered", number)
+    docs.withColumn(number, F.monotonically_increasing_id()).write.parquet(folder)
+    numbered = spark.read.parquet(folder)
+    found = find(numbered.withColumn(id_col, F.col(number)))
+    return without_rows(numbered, found.select(F.col("doc_id").alias(number)), number).drop(number)
+
+
 def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Only the two needed columns, under fixed names; a null text counts as empty."""
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
