@@ -6,6 +6,7 @@ recipes as tables, the per-feature scores behind the selectors, and table profil
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -271,24 +272,20 @@ CHECKS = ("rows", "repeated_rows", "null_label", "null_feature", "unseen_label",
           "constant_features", "copied_features")
 
 
-def _copied_features(df: DataFrame, width: int) -> DataFrame:
+def copied_features(df: DataFrame, width: int, first_rows: int = 200) -> list[int]:
     """Features equal to some lower-index feature wherever both are non-null.
 
-    Per row, the pairs ``(a, b)`` with ``a < b`` that disagree are counted; a pair is a copy
-    when no row disagrees.  Disagreeing pairs per row are generated by array expressions and
-    combined map-side, so the shuffle carries at most ``d^2 / 2`` counters per partition.
+    A few rows rule out nearly all pairs of features, so the table is only searched for rows
+    where one of the remaining pairs disagrees.
     """
-    arr = F.col("features")
-    disagree = (df.select(F.posexplode(arr).alias("a", "va"), arr.alias("features"))
-                  .select("a", "va", F.posexplode(F.slice("features", F.col("a") + 2, F.lit(width))).alias("o", "vb"))
-                  .where(F.col("va").isNotNull() & F.col("vb").isNotNull() & (F.col("va") != F.col("vb")))
-                  .select("a", (F.col("a") + 1 + F.col("o")).alias("b")).distinct())
-    spark = df.sparkSession
-    all_pairs = (spark.range(width).select(F.col("id").cast("int").alias("a"))
-                 .where(F.col("a") < width - 1)
-                 .select("a", F.explode(F.sequence(F.col("a") + 1, F.lit(width - 1))).alias("b")))
-    copies = all_pairs.join(disagree, ["a", "b"], "left_anti")
-    return copies.select("b").distinct()
+    first = [[np.nan if v is None else v for v in r[0]] for r in df.select("features").limit(first_rows).collect()]
+    x = np.array(first, float).reshape(-1, width)
+    pairs = [(a, b) for a in range(width) for b in a + 1 + np.flatnonzero(~((x[:, a + 1:] != x[:, [a]]) & ~np.isnan(x[:, a + 1:]) & ~np.isnan(x[:, [a]])).any(axis=0))]
+    if not pairs:
+        return []
+    listed = F.expr("array(" + ", ".join(f"struct({a} AS a, {b} AS b)" for a, b in pairs) + ")")
+    differ = df.select(F.explode(F.filter(listed, lambda p: F.get("features", p.a) != F.get("features", p.b))).alias("pair")).distinct()
+    return sorted({b for _, b in set(pairs) - {tuple(r.pair) for r in differ.collect()}})
 
 
 def feature_table_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -313,7 +310,7 @@ def feature_table_checks(spark: SparkSession, data_dir: str) -> DataFrame:
         cells = distinct.select(F.posexplode("features").alias("j", "v")).where(F.col("v").isNotNull())
         constant = (cells.groupBy("j").agg(F.countDistinct("v").alias("k"))
                          .where(F.col("k") == 1).count())
-        copied = _copied_features(distinct, layout.num_features).count()
+        copied = len(copied_features(distinct, layout.num_features))
         distinct.unpersist()
         values = {"rows": stored, "repeated_rows": stored - n_distinct,
                   "null_label": counts["null_label"] or 0, "null_feature": counts["null_feature"] or 0,

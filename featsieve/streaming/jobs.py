@@ -26,6 +26,10 @@ from featsieve.sources import images as I
 from featsieve.sources import store
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def table_stream(spark: SparkSession, folder: str, table: str, schema: T.StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of one table in ``folder``: every ``<table>*.parquet``, a file or a folder of part files."""
@@ -35,8 +39,19 @@ def table_stream(spark: SparkSession, folder: str, table: str, schema: T.StructT
     return reader.parquet(f"{folder}/{table}*.parquet")
 
 
-def run_until_caught_up(writer, checkpoint: str) -> None:
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def run_until_caught_up(spark: SparkSession, writer, checkpoint: str) -> None:
+    """Process everything present and stop.
+
+    Streams here remember the ids of all rows for good, so their state is kept in RocksDB on the
+    executors' disks, not in memory, unless the session names another provider.
+    """
+    given = spark.conf.get(STATE_STORE, None)
+    if given is None or given.endswith(".HDFSBackedStateStoreProvider"):
+        spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        spark.conf.unset(STATE_STORE) if given is None else spark.conf.set(STATE_STORE, given)
     query.awaitTermination()
 
 
@@ -91,7 +106,7 @@ def ingest_feature_rows(spark: SparkSession, data_dir: str, run_id: str | None =
         "quarantine": (f"{root}/quarantine", lambda b: b.where(F.col("reason").isNotNull())
                        .select("sample_id", "label", "reason")),
     }
-    run_until_caught_up(tagged.writeStream.foreachBatch(_batch_writer(targets)), f"{root}/checkpoint")
+    run_until_caught_up(spark, tagged.writeStream.foreachBatch(_batch_writer(targets)), f"{root}/checkpoint")
     return (_read_batches(spark, f"{root}/clean", CLEAN_SCHEMA),
             _read_batches(spark, f"{root}/quarantine", QUARANTINE_SCHEMA))
 
@@ -116,7 +131,7 @@ def score_stream(spark: SparkSession, data_dir: str, model_path: str, run_id: st
             .where(~F.exists("features", lambda x: x.isNull())))
     scored = modeling.apply_saved(model, rows)
     writer = scored.writeStream.format("parquet").option("path", f"{root}/scores").outputMode("append")
-    run_until_caught_up(writer, f"{root}/checkpoint")
+    run_until_caught_up(spark, writer, f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/scores")
 
 
@@ -155,7 +170,7 @@ def evaluation_stream(spark: SparkSession, data_dir: str, run_id: str | None = N
     def snapshot(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{root}/counts")
 
-    run_until_caught_up(counts.writeStream.outputMode("complete").foreachBatch(snapshot), f"{root}/checkpoint")
+    run_until_caught_up(spark, counts.writeStream.outputMode("complete").foreachBatch(snapshot), f"{root}/checkpoint")
     conf = spark.read.parquet(f"{root}/counts")
     keys = ["run_id", "split"]
     wide = M.metrics_from_confusion(conf, keys, with_top_n=True)
@@ -199,7 +214,7 @@ def ingest_pictures(spark: SparkSession, data_dir: str, run_id: str | None = Non
             "path", class_id(prefix).alias("label"), "d.height", "d.width", "d.n_channels", "d.pixels")),
         "rejected": (f"{root}/rejected", lambda b: b.where(~F.col("d.ok")).select("path", "length")),
     }
-    run_until_caught_up(decoded.writeStream.foreachBatch(_batch_writer(targets)), f"{root}/checkpoint")
+    run_until_caught_up(spark, decoded.writeStream.foreachBatch(_batch_writer(targets)), f"{root}/checkpoint")
     return (_read_batches(spark, f"{root}/pixels", PIXEL_SCHEMA),
             _read_batches(spark, f"{root}/rejected", REJECT_SCHEMA))
 
