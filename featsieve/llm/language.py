@@ -102,7 +102,7 @@ class WordScores(dict):
 
     def learn(self, words: set[str]) -> None:
         """Score the words that are new; start afresh when too many are held."""
-        new = list(words - self.keys())
+        new = [w for w in words if w not in self]
         if not new:
             return
         if len(self) + len(new) > REMEMBERED_WORDS:
@@ -161,7 +161,7 @@ def text_labeller(model: LanguageModel) -> Callable[[list[str]], list[tuple[str,
             return [(UNKNOWN, 0.0, [])] * len(texts)
         words = [WORD.findall(t.lower()) for t in texts]
         met = set().union(*words)
-        if signs := {w for w in met if not any(map(str.isalpha, w))}:  # such as fractions and numbers in circles
+        if signs := {w for w in met if w not in known and not any(map(str.isalpha, w))}:  # such as fractions and numbers in circles
             words = [[w for w in own if w not in signs] for own in words]
         known.learn(met - signs)
         out = []
