@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 from featsieve.llm.rows import id_and_text, read_table, tokenizer_file
 from featsieve.session import work_dir
 
-#: How byte-level tokenizers of this family cut a text into words.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: How byte-level tokenizers of this family cut a text into words, written so that no match steps
+#: back further than over one white space.
+SPLIT_PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 ROUNDS = 6
 
 
@@ -70,8 +71,13 @@ def permuted(index: np.ndarray, n: int, key: int, inverse: bool = False) -> np.n
 
 @lru_cache(maxsize=1)
 def byte_encoding(ranks: str) -> tiktoken.Encoding:
-    pairs = (line.split() for line in ranks.splitlines())
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks={base64.b64decode(t): int(i) for t, i in pairs}, special_tokens={})
+    """The encoding with the given ranks.
+
+    It has one special token, which no text can produce. Without any, the library would look for
+    an empty one at every byte of a text, which costs a quarter of the time.
+    """
+    known = {base64.b64decode(t): int(i) for t, i in (line.split() for line in ranks.splitlines())}
+    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=known, special_tokens={"<|endoftext|>": max(known.values()) + 1})
 
 
 def cut_stream(batches: Iterator[pa.RecordBatch], encoding: tiktoken.Encoding, end_id: int, length: int) -> Iterator[np.ndarray]:
