@@ -1,7 +1,6 @@
 """Classifiers and the pipeline stages that make a fitted model reusable on new tables.
 
-The six methods of the study are MLlib estimators, but for the linear SVM, which fits all classes together.  A saved model
-is a ``PipelineModel`` holding the label index, the feature scaling and the classifier, so a
+The six methods of the study are MLlib estimators.  A saved model is a ``PipelineModel`` holding the label index, the feature scaling and the classifier, so a
 reloaded model scores raw feature rows (with or without a label) exactly like the original.
 The two stages MLlib lacks for array columns (min-max with fitted ranges, array to vector)
 are small ``Transformer`` classes whose state lives in ``Param``s, so the standard
@@ -10,10 +9,13 @@ are small ``Transformer`` classes whose state lives in ``Param``s, so the standa
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model, PipelineModel, Transformer
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
+    LinearSVC,
     LogisticRegression,
     MultilayerPerceptronClassifier,
     NaiveBayes,
@@ -23,19 +25,18 @@ from pyspark.ml.classification import (
 from pyspark.ml.feature import IndexToString, SQLTransformer, StringIndexerModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.param.shared import HasInputCol, HasOutputCol
+from pyspark.ml.param.shared import HasFeaturesCol, HasInputCol, HasOutputCol, HasPredictionCol
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featsieve.operators.linear_svm import OneVsRestSVM
 from featsieve.operators.prepare import minmax_expr
 
 METHODS = ("nb", "lr", "svm", "rf", "tree", "mlp")
 WITH_PROBABILITY = ("nb", "rf", "tree", "mlp")
 SCALED_METHODS = ("nb", "svm")  # min-max to [0, 25] per split, as the study prepares them
-#: Ten steps that together gain less than this share of the objective end an SVM fit.
-SVM_TOLERANCE = 3e-4
+#: Steps that gain less than this share of the objective end an SVM fit.
+SVM_TOLERANCE = 1e-4
 
 
 def check_method(method: str) -> str:
@@ -79,6 +80,43 @@ class ArrayMinMax(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable,
         return df.withColumn(self.getOutputCol(), expr)
 
 
+class LinearClassifier(Transformer, HasFeaturesCol, HasPredictionCol, DefaultParamsReadable, DefaultParamsWritable):
+    """Predict the class whose linear function is the highest; of equal ones the lowest index."""
+
+    coefficients = Param(Params._dummy(), "coefficients", "weights per class", TypeConverters.toListListFloat)
+    intercepts = Param(Params._dummy(), "intercepts", "intercept per class", TypeConverters.toListFloat)
+
+    @keyword_only
+    def __init__(self, featuresCol: str = "features", predictionCol: str = "prediction", coefficients=None, intercepts=None):
+        super().__init__()
+        self._set(**self._input_kwargs)
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        weights, intercepts = np.array(self.getOrDefault(self.coefficients)), np.array(self.getOrDefault(self.intercepts))
+
+        @F.pandas_udf("double")
+        def highest(x: pd.Series) -> pd.Series:
+            if not len(x):
+                return pd.Series([], dtype=float)
+            return pd.Series((np.stack(x) @ weights.T + intercepts).argmax(1).astype(float))
+
+        return df.withColumn(self.getPredictionCol(), highest(vector_to_array(self.getFeaturesCol())))
+
+
+class LinearOneVsRest(OneVsRest):
+    """One-vs-rest over a linear classifier, fitted to a model that scores all classes at once.
+
+    The plain model puts one step per class into the plan of every table it scores, which takes
+    longer to plan than to run from some dozens of classes on.
+    """
+
+    def _fit(self, dataset: DataFrame) -> LinearClassifier:
+        fitted = super()._fit(dataset).models
+        return LinearClassifier(featuresCol=self.getFeaturesCol(), predictionCol=self.getPredictionCol(),
+                                coefficients=[m.coefficients.toArray().tolist() for m in fitted],
+                                intercepts=[float(m.intercept) for m in fitted])
+
+
 def estimator(method: str, num_features: int, num_classes: int, seed: int = 42,
               label_col: str = "label_index", features_col: str = "vec", parallelism: int = 8,
               smoothing: float = 1.0, regularization: float = 0.1, elastic_net: float = 0.3,
@@ -94,9 +132,10 @@ def estimator(method: str, num_features: int, num_classes: int, seed: int = 42,
         return NaiveBayes(modelType="multinomial", smoothing=smoothing, **common)
     if method == "lr":
         base = LogisticRegression(maxIter=max_iter, regParam=regularization, elasticNetParam=elastic_net)
-        return OneVsRest(classifier=base, parallelism=parallelism, **common)
+        return LinearOneVsRest(classifier=base, parallelism=parallelism, **common)
     if method == "svm":
-        return OneVsRestSVM(maxIter=max_iter, regParam=regularization, tol=SVM_TOLERANCE, **common)
+        base = LinearSVC(maxIter=max_iter, regParam=regularization, tol=SVM_TOLERANCE)
+        return LinearOneVsRest(classifier=base, parallelism=parallelism, **common)
     if method == "rf":
         return RandomForestClassifier(numTrees=trees, maxDepth=depth or 10, subsamplingRate=1.0, seed=seed, **common)
     if method == "tree":

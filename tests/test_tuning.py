@@ -1,52 +1,32 @@
-"""Joint SVM fits against plain subgradient descent, and the choice among classifiers."""
+"""Linear one-vs-rest models and the choice among classifiers."""
 
 from __future__ import annotations
 
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LinearSVC, LogisticRegression, OneVsRest
 
-from featsieve.operators.linear_svm import LinearClassifier, OneVsRestSVM
-from featsieve.operators.models import ArrayToVector
+from featsieve.operators.models import ArrayToVector, LinearClassifier, LinearOneVsRest
 from featsieve.operators.prepare import LabelIndex
 from featsieve.plans import tuning
 from featsieve.session import work_dir
 
 
-def objective(z, side, w, penalty):
-    return np.maximum(1 - side * (z @ w), 0).mean() + penalty / 2 * (w[:-1] ** 2).sum()
-
-
-def least_objective(z, side, penalty, steps=20_000):
-    """The lowest value that plain subgradient descent comes by."""
-    w, least = np.zeros(z.shape[1]), np.inf
-    for t in range(steps):
-        least = min(least, objective(z, side, w, penalty))
-        w = w - 2 / (penalty * (t + 20)) * (penalty * np.append(w[:-1], 0) - ((side * (z @ w) < 1) * side) @ z / len(z))
-    return least
-
-
 @pytest.fixture(scope="module")
 def vectors(small_tables):
     train = small_tables[0].split("train")
     return ArrayToVector().transform(LabelIndex.fit(train).apply(train)).persist()
 
 
-def test_joint_svm_reaches_the_least_objective_of_every_class(vectors, tmp_path):
-    rows = vectors.select("features", "label_index").toPandas()
-    x, y = np.stack(rows.features), rows.label_index.to_numpy(int)
-    fitted = OneVsRestSVM(featuresCol="vec", labelCol="label_index", maxIter=100, regParam=0.1, tol=3e-4).fit(vectors)
-    weights, intercepts = np.array(fitted.getOrDefault("coefficients")), fitted.getOrDefault("intercepts")
-    assert len(weights) == y.max() + 1 and (weights[:, 3] == 0).all()  # feature 3 is constant
-    spread = x.std(0, ddof=1)
-    z = np.column_stack([(x - x.mean(0)) / np.where(spread > 0, spread, 1), np.ones(len(x))])
-    for k in range(len(weights)):
-        found = np.append(weights[k] * spread, intercepts[k] + weights[k] @ x.mean(0))
-        side = np.where(y == k, 1.0, -1.0)
-        assert objective(z, side, found, 0.1) <= least_objective(z, side, 0.1) * 1.002
-    fitted.save(str(tmp_path / "svm"))
-    predicted = LinearClassifier.load(str(tmp_path / "svm")).transform(vectors).select("features", "prediction").toPandas()
-    assert (predicted.prediction == (np.stack(predicted.features) @ weights.T + intercepts).argmax(1)).all()
+@pytest.mark.parametrize("base", [LinearSVC, LogisticRegression])
+def test_all_classes_at_once_predict_like_one_after_the_other(vectors, tmp_path, base):
+    settings = {"classifier": base(maxIter=20, regParam=0.1), "featuresCol": "vec", "labelCol": "label_index"}
+    LinearOneVsRest(**settings).fit(vectors).save(str(tmp_path / "linear"))
+    found = LinearClassifier.load(str(tmp_path / "linear")).transform(vectors).select("sample_id", "prediction")
+    expected = OneVsRest(**settings).fit(vectors).transform(vectors).select("sample_id", "prediction")
+    assert sorted(found.collect()) == sorted(expected.collect())
+    assert found.select("prediction").distinct().count() > 1
 
 
 def test_best_candidate_is_refitted_and_saved(spark, small_tables):
