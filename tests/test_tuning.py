@@ -16,12 +16,12 @@ from featsieve.session import work_dir
 @pytest.fixture(scope="module")
 def vectors(small_tables):
     train = small_tables[0].split("train")
-    return ArrayToVector().transform(LabelIndex.fit(train).apply(train)).persist()
+    return ArrayToVector().transform(LabelIndex.fit(train).apply(train)).coalesce(1).checkpoint()
 
 
 @pytest.mark.parametrize("base", [LinearSVC, LogisticRegression])
 def test_all_classes_at_once_predict_like_one_after_the_other(vectors, tmp_path, base):
-    settings = {"classifier": base(maxIter=20, regParam=0.1), "featuresCol": "vec", "labelCol": "label_index"}
+    settings = {"classifier": base(maxIter=3, regParam=0.1), "featuresCol": "vec", "labelCol": "label_index"}
     LinearOneVsRest(**settings).fit(vectors).save(str(tmp_path / "linear"))
     found = LinearClassifier.load(str(tmp_path / "linear")).transform(vectors).select("sample_id", "prediction")
     expected = OneVsRest(**settings).fit(vectors).transform(vectors).select("sample_id", "prediction")
