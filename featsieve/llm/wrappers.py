@@ -24,7 +24,9 @@ from pyspark.sql import functions as F
 
 from featsieve.llm.rows import map_slices, read_table
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe|title)\b.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
+#: Comments, elements without text of the page, and tags. Quotes count only after an equals sign, as
+#: in browsers, and only where they are closed.
+TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe|title)\b.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')|=)*+)>|<[!?][^>]*>", re.S | re.I)
 NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 #: Elements inside a line of text; all others begin a block of their own.
@@ -43,6 +45,8 @@ REGION_TAGS = {"article", "main"}
 WHOLE_TAGS = {"html", "body"} | REGION_TAGS
 
 TEXT = "#"
+#: Elements nested deeper than this count as part of the one around them.
+DEEPEST = 200
 #: Below this many pages, more fixed than other text on a page, and more than so many characters,
 #: comes from copies of one article and not from a template.
 SURE_PAGES = 10
@@ -103,7 +107,10 @@ def parse(page: str) -> list:
         while len(open_) > 1 and open_[-1][0].split(" ")[0] in CLOSES.get(tag, ()):
             open_.pop()
         node = [kind_of(tag, m[4]), []]
-        open_[-1][1].append(node)
+        if len(open_) > DEEPEST:
+            node[1] = open_[-1][1]
+        else:
+            open_[-1][1].append(node)
         if tag not in EMPTY and not m[4].endswith("/"):
             open_.append(node)
     text.append(page[at:])

@@ -228,3 +228,16 @@ def test_codes_cover_all_places_of_wide_vectors(spark):
 def test_text_digest_lowers_ascii_only(spark):
     got = exact_dedup.duplicate_groups(spark.createDataFrame([(1, "ÀB"), (2, "Àb"), (3, "àb")], "doc_id long, text string"), carry={"digest": exact_dedup.F.sha2("text", 256)}).collect()
     assert {r.doc_id: (r.keep_id, r.digest) for r in got} == {1: (2, hashlib.sha256("Àb".encode()).hexdigest()), 2: (2, hashlib.sha256("Àb".encode()).hexdigest()), 3: (3, hashlib.sha256("àb".encode()).hexdigest())}
+
+
+def test_main_text_of_deeply_nested_and_badly_quoted_pages(spark):
+    pages = {
+        "deep": "<div>" * 5000 + "<p>Down here.</p>" + "</div>" * 5000 + "<p>Up again.</p>",
+        "open": "<div>" * 5000 + "Never closed.",
+        "stray": "<p title='It's'>Hello",
+        "unclosed": "<p title=\"It>Hello",
+        "sign": "<p title='a > b' lang=en>Hello",
+    }
+    rows = [(i, f"http://{host}.example/", page) for i, (host, page) in enumerate(pages.items())]
+    found = wrappers.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert [r.text for r in sorted(found)] == ["Down here.\n\nUp again.", "Never closed.", "Hello", "Hello", "Hello"]
