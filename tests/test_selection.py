@@ -281,3 +281,21 @@ def test_pair_sums_with_many_classes(spark):
         for got, cols in ((r.js, ()), (r.jsy, (y,))):
             counts = np.unique(np.column_stack([bins[:, r.s], bins[:, r.j], *cols]), axis=0, return_counts=True)[1]
             assert got == pytest.approx(float(np.sum(counts * np.log2(counts))), abs=1e-9)
+
+
+@pytest.mark.parametrize("discrete", [False, True])
+def test_quick_bounds_leave_few_pairs_to_compare(discrete):
+    from featsieve.operators.relieff import add_gaps, count_differing, distances, folded, packed_bits
+    rng = np.random.RandomState(8)
+    # a few features vary most, as in tables with some very large values; one is constant
+    rows, anchors = (rng.lognormal(size=(n, 70)) * np.r_[[8.0] * 4, [0.02] * 65, 0.0] for n in (900, 20))
+    if discrete:
+        rows, anchors = (np.floor(t * 40) % 7 for t in (rows, anchors))
+        values = np.unique(np.concatenate([rows, anchors]))
+        bounds = count_differing(packed_bits(anchors, values), packed_bits(rows, values))
+        assert np.array_equal(bounds, distances(anchors, rows, True))
+    else:
+        bounds = add_gaps(*folded(rows, anchors)[1::-1], folded(rows, anchors)[2])
+        every = distances(anchors, rows, False)
+        assert (bounds <= every).all()
+        assert (bounds <= np.sort(every, axis=1)[:, 4:5]).mean() < 0.05
