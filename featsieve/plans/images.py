@@ -93,13 +93,10 @@ def image_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_pictures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pictures stored more than once, by size and pixel values, with all their paths.
 
-    Such copies leak between folds and from train to validation. Only a digest of the pixels is
-    shuffled.
+    Such copies leak between folds and from train to validation. Pixels are reduced to a digest
+    where they are decoded, so no batch of decoded pictures is ever held.
     """
-    files = _store(spark, data_dir)
-    pictures = I.train_pictures(files, with_pixels=True).drop("token").unionByName(I.val_pictures(files, with_pixels=True))
-    digest = F.sha2(F.array_join("pixels", ","), 256).alias("digest")
-    groups = (pictures.select("path", "height", "width", "n_channels", digest).groupBy("height", "width", "n_channels", "digest")
+    groups = (I.picture_digests(_store(spark, data_dir)).groupBy("height", "width", "n_channels", "digest")
               .agg(F.sort_array(F.collect_list("path")).alias("paths"), F.count("*").alias("copies"),
                    F.count_if(F.col("path").startswith("train/")).alias("train_copies"),
                    F.count_if(F.col("path").startswith("val/")).alias("val_copies")))
