@@ -6,6 +6,7 @@ import struct
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from featsieve.functions import png
@@ -119,3 +120,17 @@ def test_store_queries_run_on_data(spark, data_root):
     assert all(len(r["pixels"]) == r["height"] * r["width"] * r["n_channels"] for r in px)
     shares = [r["share"] for r in P.image_class_balance(spark, folder).collect()]
     assert sum(shares) == pytest.approx(1.0)
+
+
+def test_decoded_pictures_are_passed_on_in_small_parts(monkeypatch):
+    monkeypatch.setattr(I, "VALUES_AT_ONCE", 100)
+    files = [png.encode(np.full((6, 8), i, np.uint8)) for i in range(7)]  # 48 values each
+    parts = list(I.decode_pixels.func(iter([pd.Series([*files[:4], b"no picture", *files[4:]]), pd.Series([], dtype=object)])))
+    assert [len(p) for p in parts] == [3, 4, 1]
+    found = [(px[0], len(px)) for part in parts for ok, px in zip(part["ok"], part["pixels"]) if ok]
+    assert found == [(i, 48) for i in range(7)]
+
+
+def test_repeats_are_found_without_passing_pixels_on(spark, data_root):
+    plan = P.repeated_pictures(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert "digest" in plan and "pixels" not in plan
