@@ -299,3 +299,16 @@ def test_quick_bounds_leave_few_pairs_to_compare(discrete):
         every = distances(anchors, rows, False)
         assert (bounds <= every).all()
         assert (bounds <= np.sort(every, axis=1)[:, 4:5]).mean() < 0.05
+
+
+def test_pair_counts_leave_a_task_in_small_batches():
+    rng = np.random.default_rng(3)
+    x, y = rng.integers(0, 10, (500, 40)), rng.integers(0, 7, 500)
+    seen = set()
+    for batch in information.packed_counts(x, y, list(range(40)), 10, 7, later_only=True):
+        assert 0 < batch.num_rows <= information.FEATURES_PER_GROUP
+        for row in batch.to_pylist():
+            seen.add((row["s"], row["j"]))
+            assert sum(row["counts"]) == 500
+            assert len(row["codes"]) == len(set(zip(x[:, row["s"]], x[:, row["j"]], y)))
+    assert seen == set(combinations(range(40), 2))
