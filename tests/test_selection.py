@@ -265,6 +265,24 @@ def test_nearest_rows_equal_sorting_all_distances(discrete):
             assert list(zip(dist[a == i], r[a == i])) == want
 
 
+def test_search_by_cells_equals_sorting_all_distances():
+    from featsieve.operators.relieff import Points, compact_cells, distances, folded, nearest_by_cells, rough_copies
+    rng = np.random.RandomState(6)
+    rows = rng.lognormal(size=(700, 12)) * np.r_[[8.0] * 3, [0.1] * 9]
+    rows = np.concatenate([rows, rows[:300], rows[:1] * 1000])  # copies tie, and one row is far from all others
+    anchors = np.concatenate([rows[[0, 5, 1000]], rng.lognormal(size=(150, 12))])
+    ids, own_ids = np.arange(len(rows)) * 2, np.r_[0, 10, 2000, np.arange(150) * 2 + 1]
+    quick, own_quick, rounding = folded(rows, anchors)
+    rough, own_rough, rough_rounding = rough_copies(rows, anchors)
+    a, r, dist = nearest_by_cells(Points(own_ids, anchors, own_quick, own_rough), compact_cells(own_quick, 16),
+                                  Points(ids, rows, quick, rough), rounding, rough_rounding, 5)
+    every = np.round(distances(anchors, rows, False), 9)
+    for i in range(len(anchors)):
+        want = sorted((every[i, j], j) for j in range(len(rows)) if ids[j] != own_ids[i])[:5]
+        assert list(r[a == i]) == [j for _, j in want]
+        assert dist[a == i] == pytest.approx([d for d, _ in want], abs=1e-9)
+
+
 def test_chi_square_tail_known_values():
     from featsieve.functions.stats import chi2_sf
     assert chi2_sf(3.841458820694124, 1) == pytest.approx(0.05, rel=1e-9)
