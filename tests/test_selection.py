@@ -283,6 +283,20 @@ def test_search_by_cells_equals_sorting_all_distances():
         assert dist[a == i] == pytest.approx([d for d, _ in want], abs=1e-9)
 
 
+def test_steps_tell_near_rows_though_all_are_about_equally_far():
+    from featsieve.operators.relieff import count_steps, distances, in_steps, whole_steps
+    rng = np.random.RandomState(4)
+    rows, anchors = (rng.uniform(size=(n, 90)) for n in (1500, 30))
+    rows[7, 3] = anchors[2, 5] = 5000.0  # a single huge value must not make the steps coarse
+    grid = whole_steps(rows)
+    (steps, hidden), (own_steps, own_hidden) = in_steps(rows, *grid), in_steps(anchors, *grid)
+    apart = count_steps(own_steps, steps) * grid[2]
+    room = (own_hidden[:, None] + hidden) * grid[2]
+    cut = [np.clip(t, *grid[:2]) for t in (rows, anchors)]
+    assert (np.abs(apart - distances(cut[1], cut[0], False)) <= room + 1e-9).all()
+    assert (apart - room <= np.sort(apart + room, axis=1)[:, 4:5]).mean() < 0.02
+
+
 def test_chi_square_tail_known_values():
     from featsieve.functions.stats import chi2_sf
     assert chi2_sf(3.841458820694124, 1) == pytest.approx(0.05, rel=1e-9)
