@@ -297,6 +297,16 @@ def test_steps_tell_near_rows_though_all_are_about_equally_far():
     assert (apart - room <= np.sort(apart + room, axis=1)[:, 4:5]).mean() < 0.02
 
 
+def test_lowest_counts_equal_sorting_all_counts():
+    from featsieve.operators.relieff import lowest_counts
+    counts = np.random.RandomState(4).randint(0, 9, size=(6, 400)).astype(np.int16)
+    counts[1, :397] = np.iinfo(np.int16).max  # only three count
+    for n in (400, 30, 3):
+        a, r, count = lowest_counts(counts[:, -n:], 5)
+        for i in range(6):
+            assert list(zip(count[a == i], r[a == i])) == sorted((c, j) for j, c in enumerate(counts[i, -n:]) if c < 9)[:5]
+
+
 def test_chi_square_tail_known_values():
     from featsieve.functions.stats import chi2_sf
     assert chi2_sf(3.841458820694124, 1) == pytest.approx(0.05, rel=1e-9)
