@@ -22,6 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# colour values of resized pictures that leave a Python worker together; each takes tens of bytes on its way to Arrow
+VALUES_AT_ONCE = 1 << 18
+
 
 @dataclass(frozen=True)
 class Network:
@@ -74,11 +77,15 @@ def resize_nearest(pixels: np.ndarray, h: int, w: int, c: int, out_h: int, out_w
 
 
 def _resize_udf(out_h: int, out_w: int):
+    """Resized pictures, passed on in parts of bounded size however many a batch has."""
+    at_once = max(1, VALUES_AT_ONCE // (out_h * out_w * 3))
+
     @F.pandas_udf(T.ArrayType(T.FloatType()))
-    def resize(pixels: pd.Series, height: pd.Series, width: pd.Series, channels: pd.Series) -> pd.Series:
-        out = [resize_nearest(p, h, w, c, out_h, out_w).reshape(-1)
-               for p, h, w, c in zip(pixels, height, width, channels)]
-        return pd.Series(out)
+    def resize(parts: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
+        for batch in parts:
+            for start in range(0, len(batch[0]), at_once):
+                rows = zip(*(column.iloc[start:start + at_once] for column in batch))
+                yield pd.Series([resize_nearest(p, h, w, c, out_h, out_w).reshape(-1) for p, h, w, c in rows], dtype=object)
     return resize
 
 

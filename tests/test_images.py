@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 
 from featsieve.functions import png
+from featsieve.operators import featurize as Z
 from featsieve.plans import images as P
 from featsieve.sources import images as I
 
@@ -131,6 +132,14 @@ def test_decoded_pictures_are_passed_on_in_small_parts(monkeypatch):
     assert found == [(i, 48) for i in range(7)]
 
 
+def test_resized_pictures_are_passed_on_in_small_parts(monkeypatch):
+    monkeypatch.setattr(Z, "VALUES_AT_ONCE", 100)
+    batch = (pd.Series([np.full(48, i) for i in range(5)]), pd.Series([6] * 5), pd.Series([8] * 5), pd.Series([1] * 5))
+    parts = list(Z._resize_udf(4, 4).func(iter([batch])))  # 48 values each
+    assert [len(p) for p in parts] == [2, 2, 1]
+    assert [(set(px), len(px)) for part in parts for px in part] == [({i}, 48) for i in range(5)]
+
+
 def test_repeats_are_found_without_passing_pixels_on(spark, data_root):
     plan = P.repeated_pictures(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert "digest" in plan and "pixels" not in plan
