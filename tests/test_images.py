@@ -140,6 +140,11 @@ def test_resized_pictures_are_passed_on_in_small_parts(monkeypatch):
     assert [(set(px), len(px)) for part in parts for px in part] == [({i}, 48) for i in range(5)]
 
 
+def test_few_large_pictures_leave_decoding_together():
+    files = pd.Series([png.encode(np.zeros((256, 256), np.uint8))] * 9)
+    assert [len(p) for p in I.decode_pixels.func(iter([files]))] == [4, 4, 1]
+
+
 def test_repeats_are_found_without_passing_pixels_on(spark, data_root):
     plan = P.repeated_pictures(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert "digest" in plan and "pixels" not in plan
